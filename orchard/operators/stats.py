@@ -68,8 +68,18 @@ def pearson(a: str | Column, b: str | Column) -> Column:
 def target_correlations(
     df: DataFrame, target: str, cols: Sequence[str], name: str = "column"
 ) -> DataFrame:
-    """Correlation of ``target`` with each listed column, as rows (name, corr)."""
-    wide = df.agg(*[pearson(target, c).alias(f"c{i}") for i, c in enumerate(cols)])
+    """Correlation of ``target`` with each listed column, as rows (name, corr).
+
+    The target with itself is exactly 1.0 (NULL when it is constant).
+    """
+
+    def with_target(c: str) -> Column:
+        if c != target:
+            return pearson(target, c)
+        x = F.col(c).cast("double")
+        return F.when(F.stddev_samp(F.when(_present(x), x)) > 0, F.lit(1.0))
+
+    wide = df.agg(*[with_target(c).alias(f"c{i}") for i, c in enumerate(cols)])
     rows = F.explode(
         F.array(
             *[F.struct(F.lit(c).alias(name), F.col(f"c{i}").alias("corr")) for i, c in enumerate(cols)]
