@@ -79,3 +79,37 @@ def car_cluster_centres(spark: SparkSession, folder: str) -> DataFrame:
 def car_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """The encoded cars with the smallest ids; a per-partition top-k, merged once."""
     return car_encoded_features(spark, folder).orderBy("car_id").limit(rows)
+
+
+# Reference SQL (DuckDB, over the raw ``car_specs`` table) for the tests.
+_NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _sql_number(field: str) -> str:
+    return f"CASE WHEN regexp_full_match({field}, '{_NUMBER_RE}') THEN TRY_CAST(trim({field}) AS DOUBLE) END"
+
+
+ENCODED_FEATURES_SQL = f"""
+SELECT car_id,
+       CASE WHEN doors = 'two' THEN 0.0 ELSE 1.0 END AS doors,
+       CASE WHEN body = 'sedan' THEN 0.0 ELSE 1.0 END AS body,
+       {_sql_number('hp')} AS hp,
+       {_sql_number('rpm')} AS rpm,
+       {_sql_number('mpg_city')} AS mpg
+FROM car_specs
+"""
+
+FEATURE_STATS_SQL = f"WITH e AS ({ENCODED_FEATURES_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM e"
+    for c in FEATURES
+)
+
+ZSCORES_SQL = (
+    f"WITH e AS ({ENCODED_FEATURES_SQL}), s AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in FEATURES)
+    + " FROM e)\nSELECT car_id, "
+    + ", ".join(f"({c} - m_{c}) / NULLIF(s_{c}, 0) AS {c}" for c in FEATURES)
+    + " FROM e, s"
+)
+
+PREVIEW_SQL = f"SELECT * FROM ({ENCODED_FEATURES_SQL}) ORDER BY car_id LIMIT 20"

@@ -251,3 +251,99 @@ def credit_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
         *[F.avg(c).alias(c) for c in SEGMENT_FEATURES],
         F.avg("defaulted").alias("default_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw ``credit_lines`` table) for the tests.
+# It restates the keep rule independently: a quote-aware field split, the
+# field count, and a plain-number pattern per field.
+
+_NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+_INTEGER_RE = r"\s*[+-]?[0-9]+\s*"
+
+
+def _sql_number(field: str) -> str:
+    return f"CASE WHEN regexp_full_match({field}, '{_NUMBER_RE}') THEN TRY_CAST(trim({field}) AS DOUBLE) END"
+
+
+CLEAN_RECORDS_CTE = (
+    """
+WITH fields AS (
+  SELECT line_id, file_name, line_no,
+         list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+                        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM credit_lines
+  WHERE line_no > 1 AND line <> ''
+),
+kept AS (
+  SELECT * FROM fields
+  WHERE len(f) = 25
+    AND (f[1] = '' OR (regexp_full_match(f[1], '"""
+    + _INTEGER_RE
+    + """') AND TRY_CAST(trim(f[1]) AS INTEGER) IS NOT NULL))
+    AND list_bool_and(list_transform(list_concat([f[2]], f[4:25]),
+                      lambda x: x = '' OR regexp_full_match(x, '"""
+    + _NUMBER_RE
+    + """')))
+),
+clean AS (
+  SELECT line_id, file_name, line_no,
+         CAST(NULLIF(trim(f[1]), '') AS INTEGER) AS custid,
+         """
+    + _sql_number("f[2]")
+    + """ AS limit_bal,
+         CASE WHEN f[3] = 'M' THEN 1.0 WHEN f[3] = 'F' THEN 2.0 ELSE """
+    + _sql_number("f[3]")
+    + """ END AS sex,
+         """
+    + ",\n         ".join(f"{_sql_number(f'f[{i + 4}]')} AS {c}" for i, c in enumerate(VALUES[2:]))
+    + """
+  FROM kept
+)
+"""
+)
+
+CLEAN_RECORDS_SQL = CLEAN_RECORDS_CTE + "SELECT line_id, file_name, custid, " + ", ".join(VALUES) + " FROM clean"
+
+READ_AUDIT_SQL = """
+SELECT l.file_name,
+       count(*) AS lines,
+       count(*) FILTER (WHERE l.line_no = 1) AS header_lines,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line = '') AS empty_lines,
+       count(c.line_id) AS kept_records,
+       count(*) FILTER (WHERE l.line_no > 1 AND l.line <> '') - count(c.line_id) AS dropped_records
+FROM credit_lines l LEFT JOIN (""" + CLEAN_RECORDS_CTE + """ SELECT line_id FROM clean) c ON l.line_id = c.line_id
+GROUP BY l.file_name
+"""
+
+CURRENT_ACCOUNTS_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT custid, line_id, file_name, " + ", ".join(VALUES) + " FROM clean "
+    "QUALIFY row_number() OVER (PARTITION BY custid ORDER BY file_name DESC, line_no DESC) = 1"
+)
+
+_RATE = "count(*) AS total, sum(defaulted) AS defaults, round(100.0 * sum(defaulted) / count(*)) AS per_default"
+
+DEFAULT_RATE_BY_SEX_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT CASE WHEN sex = 1.0 THEN 'Male' ELSE 'Female' END AS sex_name, " + _RATE + " FROM clean GROUP BY 1"
+)
+
+DEFAULT_RATE_BY_MARRIAGE_EDUCATION_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT CASE marriage WHEN 1.0 THEN 'Single' WHEN 2.0 THEN 'Married' ELSE 'Others' END AS marriage_name, "
+    "CASE education WHEN 1.0 THEN 'Graduate' WHEN 2.0 THEN 'University' WHEN 3.0 THEN 'High School' "
+    "ELSE 'Others' END AS education_name, " + _RATE + " FROM clean GROUP BY 1, 2"
+)
+
+DEFAULT_RATE_BY_PAY_DELAY_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT round_even((" + " + ".join(f"abs({p})" for p in PAY) + ") / 6.0, 0) AS avg_pay_dur, "
+    + _RATE + " FROM clean GROUP BY 1"
+)
+
+COLUMN_PROFILE_SQL = CLEAN_RECORDS_CTE + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM clean"
+    for c in VALUES
+)
+
+SPLIT_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT line_id, custid, CASE WHEN ('0x' || substr(md5('42:' || custid::VARCHAR), 1, 8))::BIGINT "
+    "/ 4294967296.0 < 0.7 THEN 'train' ELSE 'test' END AS split FROM clean"
+)

@@ -85,3 +85,14 @@ def flower_tree_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def flower_confusion_named(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(flower_tree_predictions(spark, folder), "species", "predicted_species")
+
+
+# Reference SQL (DuckDB, over the raw ``flower_samples`` table) for the tests.
+LABEL_INDEX_SQL = """
+SELECT species, (row_number() OVER (ORDER BY count(*) DESC, species) - 1)::DOUBLE AS label_index,
+       count(*) AS count
+FROM flower_samples
+WHERE species IS NOT NULL AND sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+  AND petal_length IS NOT NULL AND petal_width IS NOT NULL
+GROUP BY species
+"""

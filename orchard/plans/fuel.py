@@ -90,3 +90,25 @@ def fuel_linreg_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fuel_linreg_test_r2(spark: SparkSession, folder: str) -> DataFrame:
     return r2_score(fuel_linreg_predictions(spark, folder), "mpg", "prediction")
+
+
+# Reference SQL (DuckDB, over the raw ``fuel_records`` table) for the tests.
+CLEAN_SQL = "SELECT * REPLACE (coalesce(hp, 80.0) AS hp) FROM fuel_records"
+
+TARGET_CORRELATIONS_SQL = f"WITH c AS ({CLEAN_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS \"column\", CASE WHEN stddev_samp(mpg) > 0 AND stddev_samp({x}) > 0 "
+    f"THEN corr(mpg, {x}) END AS corr FROM c WHERE NOT isnan(mpg) AND NOT isnan({x})"
+    for x in NUMERIC
+)
+
+SPLIT_SQL = (
+    "SELECT record_id, CASE WHEN ('0x' || substr(md5('42:' || record_id::VARCHAR), 1, 8))::BIGINT "
+    "/ 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS split FROM fuel_records"
+)
+
+SPLIT_COUNTS_SQL = f"""
+WITH s AS ({SPLIT_SQL})
+SELECT 'all' AS set, count(*) AS rows FROM s
+UNION ALL SELECT 'train', count(*) FROM s WHERE split = 'train'
+UNION ALL SELECT 'test', count(*) FROM s WHERE split = 'test'
+"""
