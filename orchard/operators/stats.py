@@ -19,34 +19,30 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def _long(df: DataFrame, entries: list[Column]) -> DataFrame:
+    """One row per (input row, entry): unpivots without widening the aggregation."""
+    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+
+
 def column_profile(df: DataFrame, cols: Sequence[str], name: str = "column") -> DataFrame:
     """One row per column: non-NULL count, mean and sample standard deviation (n − 1).
 
-    The deviation is NULL when fewer than two values are present, the mean when none are.
+    The deviation is NULL when fewer than two values are present, the mean when
+    none are.  Columns are unpivoted and aggregated by name, so the plan stays
+    small however many columns there are; partial aggregates keep the shuffle
+    at one buffer per column per task.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"m{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-        ]
-    wide = df.agg(*aggs)
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias(name),
-                    F.col(f"n{i}").alias("n"),
-                    F.col(f"m{i}").alias("mean"),
-                    F.col(f"s{i}").alias("stddev"),
-                )
-                for i, c in enumerate(cols)
-            ]
-        )
+    entries = [F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("x")) for c in cols]
+    return _long(df, entries).groupBy(name).agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
     )
-    return wide.select(stacked.alias("r")).select("r.*")
+
+
+def _pearson_of(x: Column, y: Column) -> Column:
+    both = _present(x) & _present(y)
+    xa, xb = F.when(both, x), F.when(both, y)
+    r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
 def pearson(a: str | Column, b: str | Column) -> Column:
@@ -58,11 +54,44 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     """
     a = F.col(a) if isinstance(a, str) else a
     b = F.col(b) if isinstance(b, str) else b
-    a, b = a.cast("double"), b.cast("double")
-    both = _present(a) & _present(b)
-    xa, xb = F.when(both, a), F.when(both, b)
-    r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return _pearson_of(a.cast("double"), b.cast("double"))
+
+
+def _pair_correlations(df: DataFrame, cols: Sequence[str], target: str | None = None) -> DataFrame:
+    """(a, b, corr) from one pass over ``df``: every pair a < b, or ``target`` with each column.
+
+    Each row's values are packed into one array and exploded once per pair
+    (pair numbers are a literal array, so the plan stays small and compiled);
+    pairs are aggregated by number with map-side partial aggregation.  A
+    column paired with itself is exactly 1.0, or NULL when it is constant.
+    """
+    n = len(cols)
+    if target is None:
+        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
+    else:
+        t = list(cols).index(target)
+        pairs = [(t, j) for j in range(n)]
+    names = F.array(*[F.lit(c) for c in cols])
+    first = F.array(*[F.lit(i + 1) for i, _ in pairs])
+    second = F.array(*[F.lit(j + 1) for _, j in pairs])
+    packed = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
+    k = F.col("_k") + 1
+    long = packed.select("_v", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_k")).select(
+        F.element_at(first, k).alias("i"),
+        F.element_at(second, k).alias("j"),
+        F.element_at(F.col("_v"), F.element_at(first, k)).alias("x"),
+        F.element_at(F.col("_v"), F.element_at(second, k)).alias("y"),
+    )
+    x, y = F.col("x"), F.col("y")
+    corr = _pearson_of(x, y)
+    if target is not None:
+        self_corr = F.when(F.stddev_samp(F.when(_present(x) & _present(y), x)) > 0, F.lit(1.0))
+        corr = F.when(F.col("i") == F.col("j"), self_corr).otherwise(corr)
+    return long.groupBy("i", "j").agg(corr.alias("corr")).select(
+        F.element_at(names, F.col("i")).alias("a"),
+        F.element_at(names, F.col("j")).alias("b"),
+        "corr",
+    )
 
 
 def target_correlations(
@@ -72,36 +101,23 @@ def target_correlations(
 
     The target with itself is exactly 1.0 (NULL when it is constant).
     """
-
-    def with_target(c: str) -> Column:
-        if c != target:
-            return pearson(target, c)
-        x = F.col(c).cast("double")
-        return F.when(F.stddev_samp(F.when(_present(x), x)) > 0, F.lit(1.0))
-
-    wide = df.agg(*[with_target(c).alias(f"c{i}") for i, c in enumerate(cols)])
-    rows = F.explode(
-        F.array(
-            *[F.struct(F.lit(c).alias(name), F.col(f"c{i}").alias("corr")) for i, c in enumerate(cols)]
-        )
-    )
-    return wide.select(rows.alias("r")).select("r.*")
+    cols = list(cols) if target in cols else [target, *cols]
+    out = _pair_correlations(df.select(*cols), cols, target=target)
+    return out.select(F.col("b").alias(name), "corr")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Correlation of every ordered pair of different columns, as (column_a, column_b, corr).
 
-    Each unordered pair is aggregated once in a single pass and emitted in
-    both orders, so the result is symmetric by construction.
+    Each unordered pair is aggregated once and emitted in both orders, so the
+    result is symmetric by construction.
     """
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    wide = df.agg(*[pearson(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs])
-    entries = []
-    for i, j in pairs:
-        v = F.col(f"c{i}_{j}")
-        entries.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), v.alias("corr")))
-        entries.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), v.alias("corr")))
-    return wide.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
+    unordered = _pair_correlations(df.select(*cols), cols)
+    both_orders = F.array(
+        F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"), F.col("corr")),
+        F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"), F.col("corr")),
+    )
+    return unordered.select(F.explode(both_orders).alias("r")).select("r.*")
 
 
 def outcome_rate(

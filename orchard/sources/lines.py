@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.functions.columns import parse_number
+from orchard.functions.columns import NUMBER_PATTERN
 
 CORRUPT = "_corrupt_record"
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -39,16 +39,14 @@ def _csv_options(sep: str, quote: str) -> dict[str, str]:
     }
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, valid) of one text field under a declared type; empty text is a valid NULL."""
-    empty = text.isNull() | (text == "")
-    if isinstance(dtype, T.StringType):
-        return F.when(~empty, text), F.lit(True)
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        value = F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
-    else:
-        value = parse_number(text).cast(dtype)
-    return F.when(~empty, value), empty | value.isNotNull()
+_INTEGRAL = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
+
+
+def _all_match(texts: list[Column], pattern: str) -> Column:
+    """Every text is NULL, empty, or matches ``pattern`` (one higher-order check per row)."""
+    if not texts:
+        return F.lit(True)
+    return F.forall(F.array(*texts), lambda x: x.isNull() | (x == "") | x.rlike(pattern))
 
 
 def classify_lines(
@@ -66,26 +64,53 @@ def classify_lines(
     count equals the schema's and whose every non-empty field parses as its
     type, and ``dropped`` otherwise.  Empty fields are NULL and do not drop a
     record.  Numbers are plain decimals (see
-    :data:`orchard.functions.columns.NUMBER_PATTERN`).
+    :data:`orchard.functions.columns.NUMBER_PATTERN`); integers must also fit
+    their type.
     """
     as_text = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in schema.fields]
         + [T.StructField(CORRUPT, T.StringType())]
     )
     raw = F.from_csv(F.col(line_col), as_text.simpleString(), _csv_options(sep, quote))
-    staged = lines.withColumn("_raw", raw)
-    typed = [_typed(F.col("_raw").getField(f.name), f.dataType) for f in schema.fields]
-    valid = F.col("_raw").getField(CORRUPT).isNull()
-    for _, ok in typed:
-        valid = valid & ok
-    record = F.struct(*[v.alias(f.name) for (v, _), f in zip(typed, schema.fields)])
-    kind = (
-        F.when(F.col(line_no_col) == 1, F.lit(HEADER))
-        .when(F.col(line_col) == "", F.lit(EMPTY))
-        .when(valid, F.lit(KEPT))
-        .otherwise(F.lit(DROPPED))
+    integral = [f for f in schema.fields if isinstance(f.dataType, _INTEGRAL)]
+    fractional = [
+        f for f in schema.fields
+        if not isinstance(f.dataType, (T.StringType, *_INTEGRAL))
+    ]
+
+    def verdict(parsed: Column) -> Column:
+        text = {f.name: parsed.getField(f.name) for f in schema.fields}
+
+        def value(f: T.StructField) -> Column:
+            t = text[f.name]
+            if isinstance(f.dataType, T.StringType):
+                return F.when(t != "", t)
+            return F.when(t != "", t.try_cast(f.dataType))
+
+        valid = (
+            parsed.getField(CORRUPT).isNull()
+            & _all_match([text[f.name] for f in fractional], NUMBER_PATTERN)
+            & _all_match([text[f.name] for f in integral], INTEGER_PATTERN)
+        )
+        for f in integral:
+            t = text[f.name]
+            valid = valid & (t.isNull() | (t == "") | t.try_cast(f.dataType).isNotNull())
+        kind = (
+            F.when(F.col(line_no_col) == 1, F.lit(HEADER))
+            .when(F.col(line_col) == "", F.lit(EMPTY))
+            .when(valid, F.lit(KEPT))
+            .otherwise(F.lit(DROPPED))
+        )
+        record = F.struct(*[value(f).alias(f.name) for f in schema.fields])
+        return F.struct(kind.alias("kind"), record.alias("record"))
+
+    # The parsed line is bound once as a lambda argument, so the optimizer
+    # cannot copy the CSV parse into every field reference when it pushes a
+    # filter on ``kind`` down the plan.
+    bound = F.element_at(F.transform(F.array(raw), verdict), 1)
+    return lines.withColumn("_parsed", bound).select(
+        *lines.columns, F.col("_parsed.record").alias("record"), F.col("_parsed.kind").alias("kind")
     )
-    return staged.withColumn("record", record).withColumn("kind", kind).drop("_raw")
 
 
 def parse_positional(
