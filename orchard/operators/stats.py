@@ -42,7 +42,8 @@ def _pearson_of(x: Column, y: Column) -> Column:
     both = _present(x) & _present(y)
     xa, xb = F.when(both, x), F.when(both, y)
     r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least/greatest skip NULL, so clamp only a present value.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(a: str | Column, b: str | Column) -> Column:
@@ -101,9 +102,10 @@ def target_correlations(
 
     The target with itself is exactly 1.0 (NULL when it is constant).
     """
-    cols = list(cols) if target in cols else [target, *cols]
+    wanted = list(cols)
+    cols = wanted if target in wanted else [target, *wanted]
     out = _pair_correlations(df.select(*cols), cols, target=target)
-    return out.select(F.col("b").alias(name), "corr")
+    return out.filter(F.col("b").isin(wanted)).select(F.col("b").alias(name), "corr")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
