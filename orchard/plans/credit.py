@@ -97,8 +97,14 @@ def credit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credit_read_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per export file: lines, headers, empty lines, kept and dropped records."""
-    return read_audit(classified_lines(spark, folder).select("file_name", "kind"))
+    """Per export file: lines, headers, empty lines, kept and dropped records.
+
+    The dropped records themselves are written, with their file and line
+    number, to a quarantine table under the shared folder for inspection.
+    """
+    classified = classified_lines(spark, folder).select("file_name", "line_no", "line", "kind")
+    quarantine(classified).write.parquet(workspace.fresh_folder(spark, "credit-quarantine"))
+    return read_audit(classified)
 
 
 ORDER = ["file_name", "line_no"]
