@@ -106,3 +106,48 @@ def campaign_forest_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(campaign_forest_predictions(spark, folder))
+
+
+# Reference SQL (DuckDB, over the raw ``campaign_lines`` table) for the tests:
+# a quote-aware ``;`` split, then each field found by its name in the file's header.
+_NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _field(name: str) -> str:
+    return f"f[list_position(names, '{name}')]"
+
+
+def _flag(name: str, value: str) -> str:
+    return f"CASE WHEN {_field(name)} = '{value}' THEN 1.0 ELSE 0.0 END"
+
+
+INGEST_FLAGS_SQL = f"""
+WITH parsed AS (
+  SELECT line_id, file_name, line_no,
+         list_transform(regexp_extract_all(line || ';', '("(?:[^"]|"")*"|[^;"]*);', 1),
+                        lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM campaign_lines
+  WHERE line <> ''
+),
+headers AS (SELECT file_name, f AS names FROM parsed WHERE line_no = 1),
+body AS (SELECT p.line_id, p.f, h.names FROM parsed p JOIN headers h USING (file_name) WHERE p.line_no > 1)
+SELECT line_id,
+       {_flag('y', 'no')} AS outcome,
+       CASE WHEN regexp_full_match({_field('age')}, '{_NUMBER_RE}') THEN TRY_CAST(trim({_field('age')}) AS DOUBLE) END AS age,
+       {_flag('marital', 'single')} AS single,
+       {_flag('marital', 'married')} AS married,
+       {_flag('marital', 'divorced')} AS divorced,
+       {_flag('education', 'primary')} AS "primary",
+       {_flag('education', 'secondary')} AS secondary,
+       {_flag('education', 'tertiary')} AS tertiary,
+       {_flag('default', 'no')} AS default_flag,
+       {_flag('balance', 'no')} AS balance_flag,
+       {_flag('loan', 'no')} AS loan_flag
+FROM body
+"""
+
+TARGET_CORRELATIONS_SQL = f"WITH flags AS ({INGEST_FLAGS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CASE WHEN stddev_samp(outcome) > 0 AND stddev_samp(\"{c}\") > 0 "
+    f"THEN corr(outcome, \"{c}\") END AS corr FROM flags WHERE outcome IS NOT NULL AND \"{c}\" IS NOT NULL"
+    for c in FEATURES
+)
