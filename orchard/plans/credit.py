@@ -182,10 +182,13 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fit_classifiers(spark: SparkSession, folder: str):
+def _fit_classifiers(spark: SparkSession, folder: str, tree_only: bool = False):
+    """The three classifiers, fitted on one persisted, shared training side."""
     rows = _model_rows(spark, folder).persist()
     train = rows.filter(F.col("split") == "train")
     tree = fit_tree(train, max_depth=6, seed=MODEL_SEED)
+    if tree_only:
+        return rows, train, tree, None, None
     forest = fit_forest(train, num_trees=5, max_depth=5, seed=MODEL_SEED)
     bayes = fit_naive_bayes(train, features="abs_features")
     return rows, train, tree, forest, bayes
@@ -214,7 +217,7 @@ def credit_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Split rules of the credit tree, with the training rows reaching each leaf."""
-    _, train, tree, _, _ = _fit_classifiers(spark, folder)
+    _, train, tree, _, _ = _fit_classifiers(spark, folder, tree_only=True)
     return tree_rules(spark, tree, train, FEATURES)
 
 
