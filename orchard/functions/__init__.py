@@ -4,6 +4,7 @@ from orchard.functions.columns import (
     flag,
     indicators,
     normalize_codes,
+    numeric_columns,
     parse_number,
     recode,
     round_half_even,
@@ -17,6 +18,7 @@ __all__ = [
     "flag",
     "indicators",
     "normalize_codes",
+    "numeric_columns",
     "parse_number",
     "recode",
     "round_half_even",

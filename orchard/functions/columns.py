@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A plain decimal number with optional sign, fraction and exponent, and
 # optional surrounding white space.  Words such as NaN or Infinity, and
@@ -87,3 +88,8 @@ def row_mean_abs(cols: Sequence[str | Column]) -> Column:
         term = F.abs(_col(c))
         total = term if total is None else total + term
     return total / F.lit(float(len(cols)))
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of a table, in order (schema only; no job runs)."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
