@@ -63,8 +63,8 @@ def fit_kmeans(
     features: Sequence[str],
     k: int = 4,
     seed: int = 1,
-    max_iter: int = 50,
-    max_polish: int = 50,
+    max_iter: int = 20,
+    max_polish: int = 100,
 ) -> Clusters:
     """Fit k-means on rows whose ``features`` are all non-NULL doubles.
 
@@ -73,7 +73,7 @@ def fit_kmeans(
     """
     features = tuple(features)
     vectors = df.select(assemble(features).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vectors)
     centres = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
     for _ in range(max_polish):
         current = nearest_centre(features, centres)
