@@ -1,0 +1,33 @@
+"""Joining a large table with a side that is usually small.
+
+A side is broadcast only after its row count has been measured against a
+bound; beyond the bound the join shuffles both sides, and adaptive execution
+splits any skewed partition.  The measured side is persisted first, so
+measuring it and joining it compute it once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# At most this many rows are ever broadcast (tens of megabytes for the
+# narrow tables joined here).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_bounded(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """``large.join(small)``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    side = F.broadcast(kept) if rows <= max_rows else kept
+    return large.join(side, on, how)

@@ -105,11 +105,11 @@ FEATURE_STATS_SQL = f"WITH e AS ({ENCODED_FEATURES_SQL})\n" + "\nUNION ALL\n".jo
 )
 
 ZSCORES_SQL = (
-    f"WITH e AS ({ENCODED_FEATURES_SQL}), s AS (SELECT "
-    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in FEATURES)
+    f"WITH e AS ({ENCODED_FEATURES_SQL}), s AS (SELECT car_id, "
+    + ", ".join(f"{c}, avg({c}) OVER () AS m_{c}, stddev_samp({c}) OVER () AS s_{c}" for c in FEATURES)
     + " FROM e)\nSELECT car_id, "
     + ", ".join(f"({c} - m_{c}) / NULLIF(s_{c}, 0) AS {c}" for c in FEATURES)
-    + " FROM e, s"
+    + " FROM s"
 )
 
 PREVIEW_SQL = f"SELECT * FROM ({ENCODED_FEATURES_SQL}) ORDER BY car_id LIMIT 20"

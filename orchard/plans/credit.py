@@ -360,10 +360,17 @@ SPLIT_SQL = CLEAN_RECORDS_CTE + (
 _VALUE_LIST = "[" + ", ".join(VALUES) + "]"
 _NAME_LIST = "[" + ", ".join(f"'{c}'" for c in VALUES) + "]"
 
+_PAIRS = "[" + ", ".join(
+    f"[{i + 1}, {j + 1}]" for i in range(len(VALUES)) for j in range(len(VALUES)) if i != j
+) + "]"
+
 FEATURE_CORRELATIONS_SQL = CLEAN_RECORDS_CTE + f"""
 , v AS (SELECT {_VALUE_LIST} AS v FROM clean),
-pairs AS (SELECT i, j FROM range(1, {len(VALUES) + 1}) a(i), range(1, {len(VALUES) + 1}) b(j) WHERE i <> j),
-long AS (SELECT i, j, v[i] AS x, v[j] AS y FROM v, pairs WHERE v[i] IS NOT NULL AND v[j] IS NOT NULL)
+long AS (
+  SELECT p[1] AS i, p[2] AS j, v[p[1]] AS x, v[p[2]] AS y
+  FROM (SELECT v, unnest({_PAIRS}) AS p FROM v)
+  WHERE v[p[1]] IS NOT NULL AND v[p[2]] IS NOT NULL
+)
 SELECT {_NAME_LIST}[i] AS column_a, {_NAME_LIST}[j] AS column_b,
        CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
             THEN greatest(-1.0, least(1.0, corr(x, y))) END AS corr
@@ -375,7 +382,9 @@ SCALED_FEATURES_SQL = CLEAN_RECORDS_CTE + """
   SELECT line_id, sex, education, marriage, round_even(age, -1) AS age_band FROM clean
   WHERE sex IS NOT NULL AND education IS NOT NULL AND marriage IS NOT NULL AND age IS NOT NULL
 ),
-s AS (SELECT """ + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in SEGMENT_FEATURES) + """ FROM seg)
+s AS (SELECT line_id, """ + ", ".join(
+    f"{c}, avg({c}) OVER () AS m_{c}, stddev_samp({c}) OVER () AS s_{c}" for c in SEGMENT_FEATURES
+) + """ FROM seg)
 SELECT line_id, """ + ", ".join(
     f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0 END AS {c}" for c in SEGMENT_FEATURES
-) + " FROM seg, s"
+) + " FROM s"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.functions.columns import NUMBER_PATTERN
+from orchard.operators.joins import join_bounded
 
 CORRUPT = "_corrupt_record"
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -183,7 +184,10 @@ def parse_header_named(
     body = lines.filter((F.col(line_no_col) > 1) & (F.col(line_col) != "")).withColumn(
         "_values", to_array(F.from_csv(F.col(line_col), positional.simpleString(), opts))
     )
-    joined = body.join(names, body[file_col] == names["_header_file"], "left")
+    # One header row per file: broadcast when the number of files is bounded,
+    # otherwise a shuffle join whose skewed partitions (one file holding many
+    # lines) adaptive execution splits.
+    joined = join_bounded(body, names, body[file_col] == names["_header_file"], "left")
     entries = F.filter(
         F.arrays_zip(F.col("_names"), F.col("_values")),
         lambda e: e["_names"].isNotNull(),
