@@ -45,7 +45,8 @@ def post_stream(
 ) -> DataFrame:
     """Posts landing in ``landing`` (optionally only files matching ``file_glob``),
     plus end-of-input markers from ``control``."""
-    _mkdirs(spark, control)
+    # An empty dataset creates the control folder the marker stream watches.
+    spark.createDataFrame([], POST_SCHEMA).write.mode("append").parquet(control)
     reader = spark.readStream.schema(POST_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -133,8 +134,3 @@ def replay(
     run_available(result, sink, checkpoint)
     return spark.read.parquet(sink)
 
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
