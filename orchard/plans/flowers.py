@@ -96,3 +96,16 @@ WHERE species IS NOT NULL AND sepal_length IS NOT NULL AND sepal_width IS NOT NU
   AND petal_length IS NOT NULL AND petal_width IS NOT NULL
 GROUP BY species
 """
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH idx AS ({LABEL_INDEX_SQL}),
+r AS (
+  SELECT f.*, idx.label_index FROM flower_samples f JOIN idx USING (species)
+  WHERE f.sepal_length IS NOT NULL AND f.sepal_width IS NOT NULL
+    AND f.petal_length IS NOT NULL AND f.petal_width IS NOT NULL
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CASE WHEN stddev_samp(label_index) > 0 AND stddev_samp({c}) > 0 "
+    f"THEN corr(label_index, {c}) END AS corr FROM r"
+    for c in MEASURES
+) + "\nUNION ALL\nSELECT 'label_index', CASE WHEN stddev_samp(label_index) > 0 THEN 1.0 END FROM r"
