@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit orchard/__main__.py credit_default_rate_by_sex /data/exports /data/reports/by_sex
+    python -m orchard credit_default_rate_by_sex /data/exports /data/reports/by_sex
     python -m orchard --list
 
 The input folder holds the raw tables as ``<table>.parquet``; the output path
