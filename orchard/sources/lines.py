@@ -105,13 +105,12 @@ def classify_lines(
         record = F.struct(*[value(f).alias(f.name) for f in schema.fields])
         return F.struct(kind.alias("kind"), record.alias("record"))
 
-    # The parsed line is bound once as a lambda argument, so the optimizer
-    # cannot copy the CSV parse into every field reference when it pushes a
-    # filter on ``kind`` down the plan.
-    bound = F.element_at(F.transform(F.array(raw), verdict), 1)
-    return lines.withColumn("_parsed", bound).select(
-        *lines.columns, F.col("_parsed.record").alias("record"), F.col("_parsed.kind").alias("kind")
-    )
+    # The parsed line is bound once as a lambda argument and emitted by a
+    # generator.  The optimizer pushes no filter on ``kind`` or ``record``
+    # below a generator, so the CSV parse runs once per line instead of once
+    # per field a later filter mentions.
+    verdicts = F.transform(F.array(raw), verdict)
+    return lines.select(*lines.columns, F.inline(verdicts)).select(*lines.columns, "record", "kind")
 
 
 def parse_positional(
