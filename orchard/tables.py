@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,13 +11,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A large table already arrives in many splits and is returned as is, so
     filters and column pruning reach the Parquet scan.  A table stored as a
     single row group would put all of a job's per-row work (parsing,
-    tokenizing, model fitting) in one task: it is dealt round-robin to as many
-    partitions as there are cores and kept (memory, spilling to disk), so the
-    optimizer cannot push that work back below the exchange into the one scan
-    task, and repeated reads of it in a session share one copy.
+    tokenizing, model fitting) in one task, so it is dealt round-robin to as
+    many partitions as there are cores.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.repartition(cores)
     return df
