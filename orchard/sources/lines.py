@@ -176,9 +176,12 @@ def parse_header_named(
     def to_array(parsed: Column) -> Column:
         return F.array(*[parsed.getField(f"_c{i}") for i in range(width)])
 
-    names = headers.select(
+    header_names = to_array(F.from_csv(F.col(line_col), positional.simpleString(), opts))
+    # Per file, the position of each requested field in its header (0 when
+    # absent), so binding a record is an array lookup, not a map per row.
+    positions = headers.select(
         F.col(file_col).alias("_header_file"),
-        to_array(F.from_csv(F.col(line_col), positional.simpleString(), opts)).alias("_names"),
+        *[F.array_position(header_names, F.lit(f)).cast("int").alias(f"_pos{i}") for i, f in enumerate(fields)],
     )
     body = lines.filter((F.col(line_no_col) > 1) & (F.col(line_col) != "")).withColumn(
         "_values", to_array(F.from_csv(F.col(line_col), positional.simpleString(), opts))
@@ -186,13 +189,10 @@ def parse_header_named(
     # One header row per file: broadcast when the number of files is bounded,
     # otherwise a shuffle join whose skewed partitions (one file holding many
     # lines) adaptive execution splits.
-    joined = join_bounded(body, names, body[file_col] == names["_header_file"], "left")
-    entries = F.filter(
-        F.arrays_zip(F.col("_names"), F.col("_values")),
-        lambda e: e["_names"].isNotNull(),
+    joined = join_bounded(body, positions, body[file_col] == positions["_header_file"], "left")
+    return joined.select(
+        *keep, *[F.get(F.col("_values"), F.col(f"_pos{i}") - 1).alias(f) for i, f in enumerate(fields)]
     )
-    by_name = F.map_from_entries(entries)
-    return joined.select(*keep, *[F.element_at(by_name, F.lit(f)).alias(f) for f in fields])
 
 
 def _regex_literal(sep: str) -> str:
