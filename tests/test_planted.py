@@ -162,7 +162,8 @@ def test_text_counts_laws(spark):
 def test_als_recovers_low_rank_ratings_and_marks_cold(spark):
     rng = np.random.default_rng(1)
     users, items = rng.normal(size=(40, 2)), rng.normal(size=(30, 2))
-    rows = [(u, 1000 + i, float(users[u] @ items[i]) + 5.0) for u in range(40) for i in range(30) if (u * 7 + i) % 3]
+    keep = rng.random(size=(40, 30)) < 0.67
+    rows = [(u, 1000 + i, float(users[u] @ items[i]) + 5.0) for u in range(40) for i in range(30) if keep[u, i]]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
     test = spark.createDataFrame([(1, 1001, 0.0), (99, 1001, 0.0), (1, 9999, 0.0)], "user_id long, item_id long, rating double")
     model = fit_als(df, rank=4, max_iter=10, reg=0.01, seed=3)
@@ -197,3 +198,22 @@ def test_confusion_and_accuracy_agree(spark):
     assert accuracy(df).first().accuracy == 0.75
     cells = {(r.label, r.prediction): r["count"] for r in confusion_matrix(df).collect()}
     assert cells == {(1.0, 1.0): 1, (1.0, 0.0): 1, (0.0, 0.0): 2}
+
+
+def test_text_classifier_both_term_modes(spark):
+    from orchard.operators.bayes import fit_text_classifier
+
+    # Made-up messages for the test: spam repeats a few offer words.
+    rng = random.Random(11)
+    spam_words, ham_words = ["win", "prize", "claim", "free", "txt"], ["dinner", "later", "call", "home", "love"]
+    rows = []
+    for i in range(400):
+        spam = i % 4 == 0
+        words = [rng.choice(spam_words if spam else ham_words) for _ in range(6)] + [rng.choice(ham_words)]
+        rows.append((i, " ".join(words), 1.0 if spam else 0.0))
+    df = spark.createDataFrame(rows, "id long, text string, label double")
+    sides = assign_split(df, ["id"], 0.2, seed=4)
+    train, test = sides.filter("split = 'train'"), sides.filter("split = 'test'")
+    for vocabulary in (False, True):
+        model = fit_text_classifier(train, vocabulary=vocabulary)
+        assert accuracy(model.transform(test)).first().accuracy >= 0.95
