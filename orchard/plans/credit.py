@@ -158,13 +158,13 @@ def credit_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return column_profile(clean_accounts(spark, folder), VALUES)
 
 
-def _with_split(df: DataFrame) -> DataFrame:
-    return assign_split(df, ["custid"], test_share=0.3, seed=SPLIT_SEED)
+def _with_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    return assign_split(df, ["custid"], test_share=0.3, seed=seed)
 
 
-def credit_split(spark: SparkSession, folder: str) -> DataFrame:
+def credit_split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Train/test side per kept record; every record of a customer shares one side."""
-    return _with_split(clean_accounts(spark, folder)).select("line_id", "custid", "split")
+    return _with_split(clean_accounts(spark, folder), seed).select("line_id", "custid", "split")
 
 
 def _model_rows(spark: SparkSession, folder: str) -> DataFrame:

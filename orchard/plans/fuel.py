@@ -38,12 +38,13 @@ def fuel_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return target_correlations(clean_fuel(spark, folder), "mpg", NUMERIC)
 
 
-def _split(df: DataFrame) -> DataFrame:
-    return assign_split(df, ["record_id"], test_share=0.2, seed=SPLIT_SEED)
+def _split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    return assign_split(df, ["record_id"], test_share=0.2, seed=seed)
 
 
-def fuel_split(spark: SparkSession, folder: str) -> DataFrame:
-    return _split(clean_fuel(spark, folder)).select("record_id", "split")
+def fuel_split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Train/test side per record, from a hash of record_id and the seed."""
+    return _split(clean_fuel(spark, folder), seed).select("record_id", "split")
 
 
 def fuel_split_counts(spark: SparkSession, folder: str) -> DataFrame:
