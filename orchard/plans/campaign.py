@@ -118,7 +118,7 @@ def _field(name: str) -> str:
 
 
 def _flag(name: str, value: str) -> str:
-    return f"CASE WHEN {_field(name)} = '{value}' THEN 1.0 ELSE 0.0 END"
+    return f"CAST(CASE WHEN {_field(name)} = '{value}' THEN 1.0 ELSE 0.0 END AS DOUBLE)"
 
 
 INGEST_FLAGS_SQL = f"""

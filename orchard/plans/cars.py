@@ -91,8 +91,8 @@ def _sql_number(field: str) -> str:
 
 ENCODED_FEATURES_SQL = f"""
 SELECT car_id,
-       CASE WHEN doors = 'two' THEN 0.0 ELSE 1.0 END AS doors,
-       CASE WHEN body = 'sedan' THEN 0.0 ELSE 1.0 END AS body,
+       CAST(CASE WHEN doors = 'two' THEN 0.0 ELSE 1.0 END AS DOUBLE) AS doors,
+       CAST(CASE WHEN body = 'sedan' THEN 0.0 ELSE 1.0 END AS DOUBLE) AS body,
        {_sql_number('hp')} AS hp,
        {_sql_number('rpm')} AS rpm,
        {_sql_number('mpg_city')} AS mpg

@@ -14,18 +14,34 @@ TABLES = [
 ]
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+# DuckDB column types and the Spark types they must match.
+SPARK_TYPE = {
+    "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "INTEGER": "int",
+    "BOOLEAN": "boolean", "VARCHAR[]": "array<string>", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
 
 
+def duckdb_types(folder: str, sql: str) -> list[tuple[str, str]]:
+    rows = _connect(folder).execute(f"DESCRIBE {sql}").fetchall()
+    return [(r[0], SPARK_TYPE.get(r[1], r[1])) for r in rows]
+
+
 def _norm(v, digits: int):
     if v is None:
         return None
@@ -55,6 +71,8 @@ def normalized(rows, digits: int = 6) -> list[tuple]:
 def assert_same(df, folder: str, sql: str, digits: int = 6) -> None:
     names, expected = duckdb_rows(folder, sql)
     assert [n.lower() for n in df.columns] == [n.lower() for n in names], (df.columns, names)
+    spark_types = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert spark_types == duckdb_types(folder, sql)
     got = normalized(df.collect(), digits)
     want = normalized(expected, digits)
     assert len(got) == len(want), (len(got), len(want))
