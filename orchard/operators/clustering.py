@@ -5,8 +5,9 @@ Its last iteration may stop on a tolerance, so a few more Lloyd steps follow,
 each one distributed pass that returns at most k small rows to the driver,
 until no row changes cluster.  At that point every row is at least as near
 the mean of its own cluster's members as to any other cluster's mean.
-Clusters are numbered by their centres in lexicographic order, so the numbers
-do not depend on the random start.
+Clusters are numbered by their centres in lexicographic order (coordinates
+equal to nine decimals count as tied), so the numbers do not depend on the
+random start or on rounding in the means.
 """
 
 from __future__ import annotations
@@ -48,6 +49,18 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
+# Coordinates equal to this many decimals count as tied when ordering
+# centres, so that rounding noise in the means never decides the order.
+ORDER_DECIMALS = 9
+
+
+def _in_order(centres) -> list[tuple[float, ...]]:
+    return sorted(
+        (tuple(float(v) for v in c) for c in centres),
+        key=lambda c: tuple(round(v, ORDER_DECIMALS) for v in c),
+    )
+
+
 def _member_means(df: DataFrame, features: Sequence[str], assignment: Column) -> list[tuple[float, ...]]:
     rows = (
         df.select(assignment.alias("_k"), *features)
@@ -55,7 +68,7 @@ def _member_means(df: DataFrame, features: Sequence[str], assignment: Column) ->
         .agg(*[F.avg(f).alias(f) for f in features])
         .collect()
     )
-    return sorted(tuple(float(r[f]) for f in features) for r in rows)
+    return _in_order(tuple(r[f] for f in features) for r in rows)
 
 
 def fit_kmeans(
@@ -74,7 +87,7 @@ def fit_kmeans(
     features = tuple(features)
     vectors = df.select(assemble(features).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vectors)
-    centres = sorted(tuple(float(v) for v in c) for c in model.clusterCenters())
+    centres = _in_order(model.clusterCenters())
     for _ in range(max_polish):
         current = nearest_centre(features, centres)
         means = _member_means(df, features, current)

@@ -81,7 +81,8 @@ def _assert_fixed_point(z: np.ndarray, labels: np.ndarray):
     d = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
     own = d[np.arange(len(z)), labels]
     assert np.all(own <= d.min(axis=1) + 1e-9)
-    assert [tuple(c) for c in centres] == sorted(tuple(c) for c in centres)
+    rounded = [tuple(round(v, 9) for v in c) for c in centres]
+    assert rounded == sorted(rounded)
 
 
 def test_credit_segments_are_a_fixed_point(spark, sf001):
