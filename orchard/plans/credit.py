@@ -150,6 +150,12 @@ def credit_default_rate_by_pay_delay(spark: SparkSession, folder: str) -> DataFr
     return outcome_rate(df, {"avg_pay_dur": bucket}, "defaulted")
 
 
+def credit_default_rate_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rate by age rounded to the nearest ten (ties to even); NULL age forms its own group."""
+    df = clean_accounts(spark, folder)
+    return outcome_rate(df, {"age_band": round_half_even(F.col("age"), -1)}, "defaulted")
+
+
 def credit_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return correlation_matrix(clean_accounts(spark, folder), VALUES)
 
@@ -347,6 +353,10 @@ DEFAULT_RATE_BY_PAY_DELAY_SQL = CLEAN_RECORDS_CTE + (
     + _RATE + " FROM clean GROUP BY 1"
 )
 
+DEFAULT_RATE_BY_AGE_BAND_SQL = CLEAN_RECORDS_CTE + (
+    "SELECT round_even(age, -1) AS age_band, " + _RATE + " FROM clean GROUP BY 1"
+)
+
 COLUMN_PROFILE_SQL = CLEAN_RECORDS_CTE + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS \"column\", count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM clean"
     for c in VALUES
