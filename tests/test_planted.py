@@ -217,3 +217,24 @@ def test_text_classifier_both_term_modes(spark):
     for vocabulary in (False, True):
         model = fit_text_classifier(train, vocabulary=vocabulary)
         assert accuracy(model.transform(test)).first().accuracy >= 0.95
+
+
+def test_factorization_recovers_low_rank_ratings_without_a_hot_task(spark):
+    from orchard.operators.factorize import fit_factorization
+
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(60, 2)), rng.normal(size=(25, 2))
+    keep = rng.random(size=(60, 25)) < 0.6
+    keep[:, 0] = True  # item 0 is rated by every user: a hot item
+    rows = [(u, i, float(users[u] @ items[i]) + 5.0) for u in range(60) for i in range(25) if keep[u, i]]
+    df = spark.createDataFrame(rows, "_user int, _item int, _rating double").repartition(6)
+    model = fit_factorization(df, rank=4, max_iter=10, reg=0.01, seed=3)
+    scored = model.predict(df).toPandas()
+    assert np.sqrt(((scored._rating - scored.prediction) ** 2).mean()) < 0.2
+    cold = spark.createDataFrame([(1, 0), (999, 0), (1, 999)], "_user int, _item int")
+    got = {(r._user, r._item): r.prediction for r in model.predict(cold).collect()}
+    assert not math.isnan(got[(1, 0)]) and math.isnan(got[(999, 0)]) and math.isnan(got[(1, 999)])
+    again = fit_factorization(df.repartition(3), rank=4, max_iter=10, reg=0.01, seed=3)
+    a = {r.id: r.features for r in model.items.collect()}
+    b = {r.id: r.features for r in again.items.collect()}
+    assert a.keys() == b.keys() and all(np.allclose(a[k], b[k], atol=1e-4) for k in a)
