@@ -25,9 +25,15 @@ def join_bounded(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    rows: int | None = None,
 ) -> DataFrame:
-    """``large.join(small)``, broadcasting ``small`` only when it has at most ``max_rows`` rows."""
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    side = F.broadcast(kept) if rows <= max_rows else kept
+    """``large.join(small)``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    ``rows`` is an upper bound on the rows of ``small`` when the caller knows
+    one already; otherwise ``small`` is kept and counted.
+    """
+    if rows is None:
+        small = small.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = small.count()
+    side = F.broadcast(small) if rows <= max_rows else small
     return large.join(side, on, how)
