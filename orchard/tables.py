@@ -6,16 +6,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, spread over the cluster's cores.
-
-    A large table already arrives in many splits and is returned as is, so
-    filters and column pruning reach the Parquet scan.  A table stored as a
-    single row group would put all of a job's per-row work (parsing,
-    tokenizing, model fitting) in one task, so it is dealt round-robin to as
-    many partitions as there are cores.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read ``<folder>/<name>.parquet`` as it is, so filters and column pruning reach the scan."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
