@@ -57,17 +57,29 @@ class SubstringHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of the texts, and the offset of each text's first word (plus the end)."""
+def fold_words(data: np.ndarray) -> np.ndarray:
+    """The bytes in lower case (ASCII, and À to Þ), with 0 for those between words."""
     folded = _WORD_BYTES[data]
-    after_c3 = np.flatnonzero(data[:-1] == 0xC3) + 1  # À to Þ become à to þ
+    after_c3 = np.flatnonzero(data[:-1] == 0xC3) + 1
     upper = after_c3[(folded[after_c3] <= 0x9E) & (folded[after_c3] != 0x97)]
     folded[upper] += 32
+    return folded
+
+
+def word_spans(folded: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes other than 0 starts and ends; runs end with their text."""
     inside = np.concatenate([[False], folded != 0, [False]])
-    border = np.zeros(len(data) + 1, bool)
+    border = np.zeros(len(folded) + 1, bool)
     border[bounds] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | border[:-1]))
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | border[1:])) + 1
+    return starts, ends
+
+
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of the texts, and the offset of each text's first word (plus the end)."""
+    folded = fold_words(data)
+    starts, ends = word_spans(folded, bounds)
     return SubstringHasher(folded)(starts, ends), np.searchsorted(starts, bounds)
 
 
