@@ -10,14 +10,13 @@ criterion), and the best set is the document's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orchard.llm.batches import pieces
 from orchard.llm.hashing import fold_words, word_spans
@@ -127,47 +126,72 @@ def _mixtures(likelihood: np.ndarray, first: np.ndarray) -> np.ndarray:
     return chosen
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str]) -> DataFrame:
-    """Add each text's language to the columns ``keep`` of ``docs``.
-
-    New columns (which replace any of the same names): ``lang_pred``, the main
-    language, or ``und`` if the text is null or has no letter; ``score``, its
-    share of the words; ``languages``, the shares of all languages of the text.
+class Found(NamedTuple):
+    """The main language of each text, its share of the words, and the shares of all languages."""
+
+    main: list[str]
+    score: np.ndarray
+    shares: list[list[tuple[str, float]]]
+
+
+def identify(data: np.ndarray, bounds: np.ndarray, model: LanguageModel) -> Found:
+    """Languages of texts given as bytes; ``und`` with a score of 0 for a text without letters."""
+    n_texts = len(bounds) - 1
+    main, score = [UNDETERMINED] * n_texts, np.zeros(n_texts)
+    shares: list[list[tuple[str, float]]] = [[] for _ in main]
+    grams, word, text = _grams(data, bounds)
+    if len(word) and model.languages:
+        fit = np.add.reduceat(model.log_p[grams], word, axis=0)
+        likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
+        some = np.flatnonzero(np.diff(text))
+        found = _mixtures(likelihood, np.append(text[some], len(word)))
+        for k, own in zip(some.tolist(), found):
+            top = int(own.argmax())
+            main[k], score[k] = model.languages[top], min(float(own[top]), 1.0)
+            shares[k] = [(model.languages[i], float(own[i])) for i in np.flatnonzero(own)]
+    for k in _without_ascii_letters(data, bounds):
+        if not any(map(str.isalpha, data[bounds[k] : bounds[k + 1]].tobytes().decode())):
+            main[k], score[k], shares[k] = UNDETERMINED, 0.0, []
+    return Found(main, score, shares)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The languages of each text of ``docs`` (doc_id, text); other columns are ignored.
+
+    Returns doc_id; ``lang_pred``, the main language, or ``und`` if the text is null
+    or has no letter; ``score``, its share of the words; and ``languages``, the
+    shares of all languages of the text.
     """
-    added = [
-        T.StructField("lang_pred", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("languages", T.MapType(T.StringType(), T.DoubleType())),
-    ]
-    keep = [c for c in keep if c not in {f.name for f in added}]
-    schema = T.StructType([*(docs.schema[c] for c in keep), *added])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, log_p = shared.value
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches):
-            main, score = [UNDETERMINED] * rows.num_rows, np.zeros(rows.num_rows)
-            shares: list[list[tuple[str, float]]] = [[] for _ in main]
-            grams, word, text = _grams(data, bounds)
-            if len(word) and languages:
-                fit = np.add.reduceat(log_p[grams], word, axis=0)
-                likelihood = np.exp(fit - fit.max(axis=1, keepdims=True))
-                some = np.flatnonzero(np.diff(text))
-                found = _mixtures(likelihood, np.append(text[some], len(word)))
-                for k, own in zip(some.tolist(), found):
-                    top = int(own.argmax())
-                    main[k], score[k] = languages[top], min(float(own[top]), 1.0)
-                    shares[k] = [(languages[i], float(own[i])) for i in np.flatnonzero(own)]
-            for k in _without_ascii_letters(data, bounds):
-                if not any(map(str.isalpha, data[bounds[k] : bounds[k + 1]].tobytes().decode())):
-                    main[k], score[k], shares[k] = UNDETERMINED, 0.0, []
-            kept = [rows.column(rows.schema.get_field_index(c)) for c in keep]
+            main, score, shares = identify(data, bounds, shared.value)
+            languages = pa.array(shares, pa.map_(pa.string(), pa.float64()))
             yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(main), pa.array(score), pa.array(shares, pa.map_(pa.string(), pa.float64()))],
-                names=schema.names,
+                [rows.column("doc_id"), pa.array(main), pa.array(score), languages],
+                names=["doc_id", "lang_pred", "score", "languages"],
             )
 
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(identify, schema)
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, "doc_id long, lang_pred string, score double, languages map<string, double>"
+    )
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+    """``docs`` whose main language has at least ``min_share`` of the words; all columns stay.
+
+    Texts that are null or without letters have no language and go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, bounds in pieces(batches):
+            found = identify(data, bounds, shared.value)
+            known = np.array([lang != UNDETERMINED for lang in found.main], bool)
+            yield rows.filter(pa.array(known & (found.score >= min_share)))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def _without_ascii_letters(data: np.ndarray, bounds: np.ndarray) -> list[int]:
@@ -185,6 +209,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model of the documents that are not held out."""
     docs = table(spark, folder, "documents")
     model = train_language_model(docs.where(~held_out(F.col("doc_id"))))
-    return identify_languages(docs, model, ["doc_id"]).select(
+    return identify_languages(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages"
     )
