@@ -1,9 +1,9 @@
 """Euclidean k-means whose result is a fixed point, with stable cluster numbers.
 
 MLlib's k-means (k-means|| start, Lloyd iterations) does the heavy lifting.
-Its last iteration may stop on a tolerance, so a few more Lloyd steps follow,
-each one distributed pass that returns at most k small rows to the driver,
-until no row changes cluster.  At that point every row is at least as near
+Its last iteration may stop on a tolerance, so more Lloyd steps follow, each
+one distributed pass that returns at most k small rows to the driver, until no
+row changes cluster.  At that point every row is at least as near
 the mean of its own cluster's members as to any other cluster's mean.
 Clusters are numbered by their centres in lexicographic order (coordinates
 equal to nine decimals count as tied), so the numbers do not depend on the
@@ -77,7 +77,6 @@ def fit_kmeans(
     k: int = 4,
     seed: int = 1,
     max_iter: int = 20,
-    max_polish: int = 100,
 ) -> Clusters:
     """Fit k-means on rows whose ``features`` are all non-NULL doubles.
 
@@ -88,12 +87,13 @@ def fit_kmeans(
     vectors = df.select(assemble(features).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter).fit(vectors)
     centres = _in_order(model.clusterCenters())
-    for _ in range(max_polish):
+    # Each step lowers the distance to the centres, so an earlier state can only
+    # come back where rounding alone moves a row between equally near centres.
+    seen = set()
+    while tuple(centres) not in seen:
+        seen.add(tuple(centres))
         current = nearest_centre(features, centres)
-        means = _member_means(df, features, current)
-        proposed = nearest_centre(features, means)
-        changed = df.filter(current != proposed).limit(1).count()
-        centres = means
-        if changed == 0:
+        centres = _member_means(df, features, current)
+        if df.filter(current != nearest_centre(features, centres)).isEmpty():
             break
     return Clusters(features, tuple(centres))

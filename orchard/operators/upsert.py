@@ -5,6 +5,7 @@ partial results on the map side, so a key repeated across a third of the
 input still costs each task one buffer per key.  ``merge_latest`` is the
 upsert: merging a batch into a current table replaces existing keys and
 inserts new ones, and merging the same batch again changes nothing.
+``CurrentTable`` keeps such a table on shared storage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.workspace import stored
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple for each key, all columns kept.
@@ -33,3 +36,20 @@ def merge_latest(
 ) -> DataFrame:
     """Upsert ``updates`` into ``current``: newer records win, new keys are inserted."""
     return latest_per_key(current.unionByName(updates), keys, order).select(*current.columns)
+
+
+class CurrentTable:
+    """A stored table of current records; every merge writes its next version."""
+
+    def __init__(self, keys: Sequence[str], order: Sequence[str], purpose: str):
+        self._keys, self._order, self._purpose = keys, order, purpose
+        self._rows: DataFrame | None = None
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Upsert ``batch`` and return the stored table."""
+        if self._rows is None:
+            merged = latest_per_key(batch, self._keys, self._order)
+        else:
+            merged = merge_latest(self._rows, batch, self._keys, self._order)
+        self._rows = stored(merged, self._purpose)
+        return self._rows

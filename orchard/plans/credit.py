@@ -23,9 +23,10 @@ from orchard.operators.scaling import fit_standardizer
 from orchard.operators.split import assign_split
 from orchard.operators.stats import column_profile, correlation_matrix, outcome_rate
 from orchard.operators.trees import fit_forest, fit_tree, tree_rules
-from orchard.operators.upsert import latest_per_key, merge_latest
+from orchard.operators.upsert import CurrentTable, merge_latest
 from orchard.sources.lines import classify_lines, quarantine, read_audit
 from orchard.tables import table
+from orchard.workspace import stored
 
 PAY = [f"pay_{i}" for i in range(1, 7)]
 BILL = [f"bill_amt{i}" for i in range(1, 7)]
@@ -102,7 +103,8 @@ def credit_read_audit(spark: SparkSession, folder: str) -> DataFrame:
     The dropped records themselves are written, with their file and line
     number, to a quarantine table under the shared folder for inspection.
     """
-    classified = classified_lines(spark, folder).select("file_name", "line_no", "line", "kind")
+    lines = classified_lines(spark, folder).select("file_name", "line_no", "line", "kind")
+    classified = stored(lines, "classified-lines")
     quarantine(classified).write.parquet(workspace.fresh_folder(spark, "credit-quarantine"))
     return read_audit(classified)
 
@@ -110,13 +112,40 @@ def credit_read_audit(spark: SparkSession, folder: str) -> DataFrame:
 ORDER = ["file_name", "line_no"]
 
 
+def current_accounts() -> CurrentTable:
+    """A stored table of the current record of each customer, the one with the greatest (file_name, line_no)."""
+    return CurrentTable(["custid"], ORDER, "current-accounts")
+
+
 def credit_account_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current record per customer: the kept line with the greatest (file_name, line_no)."""
-    records = clean_accounts(spark, folder, line_no=True)
-    current = latest_per_key(records, ["custid"], ORDER)
+    """Merge the kept records into a table of current accounts and return that table."""
+    current = current_accounts().merge(clean_accounts(spark, folder, line_no=True))
     return current.select("custid", "line_id", "file_name", *VALUES)
 
 
+def credit_customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Last known sex, education, marriage and age of each customer, with ``?`` read as missing.
+
+    A later record that lacks a value never erases a known one, so the values
+    may come from different records.
+    """
+    kept = classify_lines(_lines(spark, folder), EXPORT_SCHEMA, null_value="?").filter(F.col("kind") == "kept")
+    record = F.col("record")
+    values = {"sex": normalize_codes(record["sex"], SEX_CODES)}
+    values |= {c: record[c] for c in ("education", "marriage", "age")}
+    rows = kept.select("file_name", "line_no", record["custid"].alias("custid"), *[v.alias(c) for c, v in values.items()])
+
+    def last_known(c: str) -> Column:
+        place = F.when(F.col(c).isNotNull(), F.struct(*ORDER, c))
+        return F.max(place)[c].alias(c)
+
+    return (
+        rows.filter(F.col("custid").isNotNull())
+        .groupBy("custid")
+        .agg(F.count("*").alias("records"), *[last_known(c) for c in values])
+    )
+
+
 def merge_accounts(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of records (with line_no) into a current-accounts table keyed by custid."""
     return merge_latest(current, batch, ["custid"], ORDER)
@@ -247,11 +276,12 @@ def credit_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("line_id", *[F.col(f"z_{c}").alias(c) for c in SEGMENT_FEATURES])
 
 
-def _segments(spark: SparkSession, folder: str) -> DataFrame:
-    scaled = _scaled(_segment_input(spark, folder)).persist()
-    zcols = [f"z_{c}" for c in SEGMENT_FEATURES]
-    clusters = fit_kmeans(scaled, zcols, k=4, seed=KMEANS_SEED)
-    return clusters.assign(scaled)
+def _segments(spark: SparkSession, folder: str, scale: bool = True) -> DataFrame:
+    rows, features = _segment_input(spark, folder), SEGMENT_FEATURES
+    if scale:
+        rows, features = _scaled(rows), [f"z_{c}" for c in SEGMENT_FEATURES]
+    rows = stored(rows, "segment-features")
+    return fit_kmeans(rows, features, k=4, seed=KMEANS_SEED).assign(rows)
 
 
 def credit_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +289,11 @@ def credit_segments(spark: SparkSession, folder: str) -> DataFrame:
     return _segments(spark, folder).select("line_id", "custid", "cluster")
 
 
+def credit_segments_unscaled(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means segments on the same features in their original units, where age weighs most."""
+    return _segments(spark, folder, scale=False).select("line_id", "custid", "cluster")
+
+
 def credit_segment_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Size and centre of each segment in original units, with its default rate."""
     return _segments(spark, folder).groupBy("cluster").agg(

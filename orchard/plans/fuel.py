@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from orchard.functions.columns import numeric_columns
 from orchard.functions.vectors import assemble
 from orchard.operators.evaluate import r2_score
 from orchard.operators.linear import coefficient_table, fit_linear
 from orchard.operators.split import assign_split
 from orchard.operators.stats import target_correlations
+from orchard.sources.files import read_csv, write_csv
 from orchard.tables import table
+from orchard.workspace import fresh_folder
 
 NUMERIC = ["mpg", "cylinders", "displacement", "hp", "weight", "acceleration", "model_year"]
 FEATURES = ["displacement", "hp", "acceleration", "model_year"]
@@ -34,6 +38,37 @@ def fuel_clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_fuel(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+EXPORT_SCHEMA = T.StructType([*(T.StructField(c, T.DoubleType()) for c in NUMERIC), T.StructField("name", T.StringType())])
+
+
+def fuel_export_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the records as CSV with ``?`` for NULL, read them back by a declared schema, and profile the numbers.
+
+    NaN and infinite values are counted apart and left out of the statistics.
+    """
+    out = fresh_folder(spark, "fuel-export")
+    write_csv(table(spark, folder, "fuel_records").select(*EXPORT_SCHEMA.names), out, header=True, null_value="?")
+    records = read_csv(spark, out, schema=EXPORT_SCHEMA, header=True, null_value="?", multiline=True, line_sep="\n")
+    columns = numeric_columns(records)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("x")) for c in columns])).alias("v")
+    x = F.col("x")
+    finite = F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+    return (
+        records.select(values)
+        .select("v.column", "v.x", finite.alias("finite"))
+        .groupBy("column")
+        .agg(
+            F.count("finite").alias("n"),
+            F.count(F.when(x.isNull(), 1)).alias("nulls"),
+            (F.count("x") - F.count("finite")).alias("non_finite"),
+            F.avg("finite").alias("mean"),
+            F.stddev_samp("finite").alias("stddev"),
+            F.min("finite").alias("min"),
+            F.max("finite").alias("max"),
+        )
+    )
+
+
 def fuel_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return target_correlations(clean_fuel(spark, folder), "mpg", NUMERIC)
 

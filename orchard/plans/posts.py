@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard import workspace
 from orchard.functions.columns import flag
 from orchard.operators.bayes import fit_text_classifier
 from orchard.operators.split import assign_split
 from orchard.streaming.posts import arrival_batch_counts, hourly_unique_posts, replay
 from orchard.tables import table
+from orchard.workspace import fresh_folder, stored
 
 SPLIT_SEED = 42
 
@@ -30,18 +30,16 @@ def labelled_posts(spark: SparkSession, folder: str) -> DataFrame:
 def post_sentiment_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes on TF-IDF of the training posts; label 1.0 for ``positive``."""
     rows = assign_split(labelled_posts(spark, folder), ["post_id"], test_share=0.3, seed=SPLIT_SEED)
-    rows = rows.withColumn("label", flag("sentiment", "positive"))
+    rows = stored(rows.withColumn("label", flag("sentiment", "positive")), "labelled-posts")
     model = fit_text_classifier(rows.filter(F.col("split") == "train"), text="text")
     return model.transform(rows.filter(F.col("split") == "test")).select("post_id", "label", "prediction")
 
 
 def post_arrival_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the posts table; per ten-second arrival batch, its rows and the last three batches' rows."""
-    work = workspace.fresh_folder(spark, "post-arrivals")
-    return replay(spark, arrival_batch_counts, folder, work, file_glob="posts.parquet")
+    """Stream the posts in arrival order; per ten-second arrival batch, its rows and the last three batches' rows."""
+    return replay(table(spark, folder, "posts"), arrival_batch_counts, fresh_folder(spark, "post-arrivals"))
 
 
 def post_hourly_unique_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the posts table; distinct posts per posting hour with a one-hour watermark."""
-    work = workspace.fresh_folder(spark, "post-hours")
-    return replay(spark, hourly_unique_posts, folder, work, file_glob="posts.parquet")
+    """Stream the posts in arrival order; distinct posts per posting hour with a one-hour watermark."""
+    return replay(table(spark, folder, "posts"), hourly_unique_posts, fresh_folder(spark, "post-hours"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orchard.sources.lines import classify_lines
+from orchard.sources.lines import CORRUPT, typed_record
 
 
 def read_csv(
@@ -29,6 +29,7 @@ def read_csv(
     escape: str = '"',
     multiline: bool = False,
     enforce_schema: bool = True,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read delimited files.
 
@@ -36,27 +37,11 @@ def read_csv(
     Spark check the header names against the schema instead.  Without a schema
     every column is a string, named from the header or by position.
     ``drop_malformed`` keeps only records with the declared number of fields
-    that parse as their types; it needs a schema and one record per line.
+    that parse as their types; it needs a schema.  With ``line_sep`` only that
+    string ends a record, and other line breaks in a field stay as they are.
     """
-    if drop_malformed:
-        if schema is None:
-            raise ValueError("drop_malformed needs a declared schema")
-        text = spark.read.text(path)
-        lines = text.select(F.col("value").alias("line"), F.lit(2).alias("line_no"))
-        if header:
-            # As Spark's own CSV reader does, a header is any line equal to the
-            # first line of the input.
-            first = text.first()
-            if first is not None:
-                lines = lines.withColumn(
-                    "line_no", F.when(F.col("line") == F.lit(first[0]), 1).otherwise(2)
-                )
-        classified = classify_lines(lines, schema, sep=sep, quote=quote)
-        out = classified.filter(F.col("kind") == "kept")
-        if null_value is not None:
-            raise ValueError("drop_malformed reads empty fields as NULL; null_value is not supported")
-        return out.select(*[F.col("record").getField(f.name).alias(f.name) for f in schema.fields])
-
+    if drop_malformed and schema is None:
+        raise ValueError("drop_malformed needs a declared schema")
     reader = (
         spark.read.option("header", header)
         .option("sep", sep)
@@ -65,6 +50,19 @@ def read_csv(
         .option("multiLine", multiline)
         .option("enforceSchema", enforce_schema)
     )
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    if drop_malformed:
+        # Read as text first, so that the verdict is taken on all fields and not
+        # only on those that a later step selects.
+        names = [*schema.names, CORRUPT]
+        as_text = T.StructType([T.StructField(name, T.StringType()) for name in names])
+        parsed = reader.schema(as_text).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+        verdict = F.transform(
+            F.array(F.struct(*names)),
+            lambda p: F.struct(*(x.alias(n) for n, x in zip(("valid", "record"), typed_record(p, schema, null_value)))),
+        )
+        return parsed.select(F.inline(verdict)).filter("valid").select("record.*")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if schema is not None:
@@ -72,15 +70,21 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
+def write_csv(
+    df: DataFrame, path: str, header: bool = False, sep: str = ",", null_value: str | None = None
+) -> None:
     """Write delimited files that read back field for field.
 
     Every field is quoted and a quote is escaped by doubling it, so commas,
     quotes, line breaks and leading or trailing spaces survive.  NULL is
-    written as an empty unquoted field and the empty string as ``""``.
+    written as ``null_value``, or else as an empty unquoted field and the empty
+    string as ``""``.
     """
+    writer = df.write.mode("errorifexists")
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
     (
-        df.write.mode("errorifexists")
+        writer
         .option("header", header)
         .option("sep", sep)
         .option("quote", '"')

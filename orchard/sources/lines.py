@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orchard.functions.columns import NUMBER_PATTERN
-from orchard.operators.joins import join_bounded
 
 CORRUPT = "_corrupt_record"
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -50,6 +49,33 @@ def _all_match(texts: list[Column], pattern: str) -> Column:
     return F.forall(F.array(*texts), lambda x: x.isNull() | (x == "") | x.rlike(pattern))
 
 
+def typed_record(parsed: Column, schema: T.StructType, null_value: str | None = None) -> tuple[Column, Column]:
+    """(whether all fields parse as their types, the typed record) of a record read as text.
+
+    ``parsed`` also has the field ``CORRUPT``, which is set where the number of
+    fields is wrong.
+    """
+    integral = [f for f in schema.fields if isinstance(f.dataType, _INTEGRAL)]
+    fractional = [f for f in schema.fields if not isinstance(f.dataType, (T.StringType, *_INTEGRAL))]
+    text = {f.name: parsed.getField(f.name) for f in schema.fields}
+    if null_value is not None:
+        text = {name: F.nullif(t, F.lit(null_value)) for name, t in text.items()}
+
+    def value(f: T.StructField) -> Column:
+        t = text[f.name]
+        return F.when(t != "", t if isinstance(f.dataType, T.StringType) else t.try_cast(f.dataType))
+
+    valid = (
+        parsed.getField(CORRUPT).isNull()
+        & _all_match([text[f.name] for f in fractional], NUMBER_PATTERN)
+        & _all_match([text[f.name] for f in integral], INTEGER_PATTERN)
+    )
+    for f in integral:
+        t = text[f.name]
+        valid = valid & (t.isNull() | (t == "") | t.try_cast(f.dataType).isNotNull())
+    return valid, F.struct(*[value(f).alias(f.name) for f in schema.fields])
+
+
 def classify_lines(
     lines: DataFrame,
     schema: T.StructType,
@@ -57,14 +83,15 @@ def classify_lines(
     quote: str = '"',
     line_col: str = "line",
     line_no_col: str = "line_no",
+    null_value: str | None = None,
 ) -> DataFrame:
     """Parse every line by a declared schema, bound by position.
 
     Adds ``record`` (the typed fields) and ``kind``: ``header`` for line 1,
     ``empty`` for a line with no characters, ``kept`` for a record whose field
     count equals the schema's and whose every non-empty field parses as its
-    type, and ``dropped`` otherwise.  Empty fields are NULL and do not drop a
-    record.  Numbers are plain decimals (see
+    type, and ``dropped`` otherwise.  Empty fields, and those equal to
+    ``null_value``, are NULL and do not drop a record.  Numbers are plain decimals (see
     :data:`orchard.functions.columns.NUMBER_PATTERN`); integers must also fit
     their type.
     """
@@ -73,36 +100,15 @@ def classify_lines(
         + [T.StructField(CORRUPT, T.StringType())]
     )
     raw = F.from_csv(F.col(line_col), as_text.simpleString(), _csv_options(sep, quote))
-    integral = [f for f in schema.fields if isinstance(f.dataType, _INTEGRAL)]
-    fractional = [
-        f for f in schema.fields
-        if not isinstance(f.dataType, (T.StringType, *_INTEGRAL))
-    ]
 
     def verdict(parsed: Column) -> Column:
-        text = {f.name: parsed.getField(f.name) for f in schema.fields}
-
-        def value(f: T.StructField) -> Column:
-            t = text[f.name]
-            if isinstance(f.dataType, T.StringType):
-                return F.when(t != "", t)
-            return F.when(t != "", t.try_cast(f.dataType))
-
-        valid = (
-            parsed.getField(CORRUPT).isNull()
-            & _all_match([text[f.name] for f in fractional], NUMBER_PATTERN)
-            & _all_match([text[f.name] for f in integral], INTEGER_PATTERN)
-        )
-        for f in integral:
-            t = text[f.name]
-            valid = valid & (t.isNull() | (t == "") | t.try_cast(f.dataType).isNotNull())
+        valid, record = typed_record(parsed, schema, null_value)
         kind = (
             F.when(F.col(line_no_col) == 1, F.lit(HEADER))
             .when(F.col(line_col) == "", F.lit(EMPTY))
             .when(valid, F.lit(KEPT))
             .otherwise(F.lit(DROPPED))
         )
-        record = F.struct(*[value(f).alias(f.name) for f in schema.fields])
         return F.struct(kind.alias("kind"), record.alias("record"))
 
     # The parsed line is bound once as a lambda argument and emitted by a
@@ -186,10 +192,10 @@ def parse_header_named(
     body = lines.filter((F.col(line_no_col) > 1) & (F.col(line_col) != "")).withColumn(
         "_values", to_array(F.from_csv(F.col(line_col), positional.simpleString(), opts))
     )
-    # One header row per file: broadcast when the number of files is bounded,
-    # otherwise a shuffle join whose skewed partitions (one file holding many
-    # lines) adaptive execution splits.
-    joined = join_bounded(body, positions, body[file_col] == positions["_header_file"], "left")
+    # One header row per file: small enough to broadcast for Spark to choose, or
+    # a shuffle join whose skewed partitions (one file holding many lines)
+    # adaptive execution splits.
+    joined = body.join(positions, body[file_col] == positions["_header_file"], "left")
     return joined.select(
         *keep, *[F.get(F.col("_values"), F.col(f"_pos{i}") - 1).alias(f) for i, f in enumerate(fields)]
     )

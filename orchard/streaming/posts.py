@@ -17,6 +17,7 @@ counted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,12 @@ def post_stream(
     spark: SparkSession,
     landing: str,
     control: str,
-    file_glob: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Posts landing in ``landing`` (optionally only files matching ``file_glob``),
-    plus end-of-input markers from ``control``."""
+    """Posts landing in ``landing``, plus end-of-input markers from ``control``."""
     # An empty dataset creates the control folder the marker stream watches.
     spark.createDataFrame([], POST_SCHEMA).write.mode("append").parquet(control)
     reader = spark.readStream.schema(POST_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     data = reader.parquet(landing)
@@ -98,10 +95,11 @@ def hourly_unique_posts(posts: DataFrame, lateness: str = "1 hour") -> DataFrame
     passes its end.
     """
     timed = posts.withWatermark("posted_at", lateness).filter(F.col("posted_at") < F.lit(END_OF_INPUT))
-    unique = timed.dropDuplicates(["post_id", "posted_at"])
-    return unique.groupBy(F.window("posted_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("posts")
-    ).select(F.col("w.start").alias("window_start"), "posts")
+    # Repeats are removed within the window: its end and not the posting time
+    # decides whether a row is late, so a post counts as long as its hour is open.
+    hours = timed.select("post_id", F.window("posted_at", "1 hour").alias("w")).dropDuplicates(["post_id", "w"])
+    counts = hours.groupBy("w").agg(F.count(F.lit(1)).alias("posts"))
+    return counts.select(F.col("w.start").alias("window_start"), "posts")
 
 
 def run_available(result: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
@@ -117,20 +115,25 @@ def run_available(result: DataFrame, sink: str, checkpoint: str, name: str | Non
     writer.start(sink).awaitTermination()
 
 
-def replay(
-    spark: SparkSession,
-    build,
-    landing: str,
-    work: str,
-    file_glob: str | None = None,
-    max_files_per_batch: int | None = None,
-) -> DataFrame:
-    """Run a job over everything in ``landing``, close the input, and read the sink table."""
-    control, sink, checkpoint = f"{work}/control", f"{work}/sink", f"{work}/checkpoint"
-    stream = post_stream(spark, landing, control, file_glob, max_files_per_batch)
-    result = build(stream)
-    run_available(result, sink, checkpoint)
+def replay(posts: DataFrame, build: Callable[[DataFrame], DataFrame], work: str, span_days: int = 120) -> DataFrame:
+    """Run a job over a table of past posts as if they arrived now, and read the sink table.
+
+    The posts land in the order of arrival, ``span_days`` at a time, each time as
+    many files as Spark has tasks for them.  The job processes what has landed
+    and stops; the next run goes on from its checkpoint.
+    """
+    spark = posts.sparkSession
+    landing, control, sink, checkpoint = (f"{work}/{name}" for name in ("landing", "control", "sink", "checkpoint"))
+    posts = posts.select(*POST_SCHEMA.names)
+    posts.limit(0).write.parquet(landing)
+    result = build(post_stream(spark, landing, control))
+    first, last = posts.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    while first is not None and first <= last:
+        after = first + dt.timedelta(days=span_days)
+        arrived = F.col("arrived_at")
+        posts.filter((arrived >= F.lit(first)) & (arrived < F.lit(after))).write.mode("append").parquet(landing)
+        run_available(result, sink, checkpoint)
+        first = after
     end_input(spark, control)
     run_available(result, sink, checkpoint)
     return spark.read.parquet(sink)
-

@@ -65,3 +65,19 @@ def test_headerless_round_trip_keeps_every_field(spark):
     got = sorted(tuple(r) for r in back.collect())
     assert got[:3] == rows[:3]
     assert got[3][:2] == ("4", "ham") and got[3][2] in ("", None)
+
+
+def test_every_file_header_is_skipped_and_marker_is_null(spark):
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("a", "b")] + [T.StructField("n", T.IntegerType())])
+    path = _file("A,B,N\nx,?,1\n?,y,?\nx,y,z\nx,y\n", "part-0.csv")
+    with open(os.path.join(path, "part-1.csv"), "w", encoding="utf-8") as fh:
+        fh.write("B,A,N\nu,v,2\n")  # another order, so another line
+    rows = read_csv(spark, path, schema=schema, header=True, null_value="?", drop_malformed=True).collect()
+    assert {tuple(r) for r in rows} == {("x", None, 1), (None, "y", None), ("u", "v", 2)}
+
+
+def test_carriage_returns_survive_a_round_trip(spark):
+    text = "one\r\ntwo\rthree\nfour"
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "csv")
+    write_csv(spark.createDataFrame([("1", text)], "a string, b string"), out)
+    assert read_csv(spark, out, multiline=True, line_sep="\n").first()[1] == text

@@ -50,7 +50,7 @@ def test_hourly_unique_within_bounds(spark, sf001):
 
 def _made_up_posts(spark):
     # Made-up posts for the test: a burst of arrivals, a re-delivery, and a
-    # post that lands three hours after it was written.
+    # post that lands nearly four hours after it was written.
     base = dt.datetime(2025, 3, 1, 12, 0, 0)
     rows = []
     pid = 0
@@ -60,7 +60,7 @@ def _made_up_posts(spark):
             rows.append((pid, posted, posted + dt.timedelta(seconds=k), f"text {pid}", None))
             pid += 1
     rows.append((1, rows[1][1], rows[1][2] + dt.timedelta(minutes=3), rows[1][3], None))
-    rows.append((999, base + dt.timedelta(minutes=5), base + dt.timedelta(hours=3, minutes=5), "late", None))
+    rows.append((999, base + dt.timedelta(minutes=5), base + dt.timedelta(hours=3, minutes=55), "late", None))
     return spark.createDataFrame(sorted(rows, key=lambda r: r[2]), POST_SCHEMA)
 
 
@@ -100,8 +100,34 @@ def test_resume_gives_the_same_result(spark):
         else:
             got = {r[0]: r[1] for r in resumed}
             # 27 posts were written in the first hour.  The re-delivered one
-            # counts once; the one landing three hours late arrives after the
+            # counts once; the one landing nearly four hours late arrives after the
             # watermark has passed its hour and is dropped.
             assert got[dt.datetime(2025, 3, 1, 12, 0)] == 27
             assert len(got) == 4
             assert sorted(got) == sorted(r[0] for r in expected)
+
+
+def test_a_late_post_counts_while_its_hour_is_open(spark):
+    # Made-up posts, one file each: the last was written at 13:01, less than an
+    # hour before the end of 13:00 to 14:00 fell behind the watermark.
+    day = dt.datetime(2025, 3, 1)
+    times = [(13.5, 13.5), (14.6, 14.6), (14.7, 14.7), (14.75, 14.75), (13.02, 14.8)]
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = None
+    for number, (posted, arrived) in enumerate(times):
+        row = (number, day + dt.timedelta(hours=posted), day + dt.timedelta(hours=arrived), "text", None)
+        spark.createDataFrame([row], POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        stream = stream or post_stream(spark, f"{work}/landing", f"{work}/control", max_files_per_batch=1)
+        run_available(hourly_unique_posts(stream), f"{work}/sink", f"{work}/cp")
+    end_input(spark, f"{work}/control")
+    run_available(hourly_unique_posts(stream), f"{work}/sink", f"{work}/cp")
+    counts = {r[0].hour: r[1] for r in spark.read.parquet(f"{work}/sink").collect()}
+    assert counts == {13: 2, 14: 3}
+
+
+def test_replay_of_a_table_in_many_files(spark):
+    data = _made_up_posts(spark)
+    work = tempfile.mkdtemp(prefix="run-")
+    data.repartition(5).write.parquet(f"{work}/posts.parquet")
+    got = posts.post_arrival_batch_counts(spark, work)
+    assert got.agg(F.sum("rows")).first()[0] == data.count()
