@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from orchard.llm.bag_minhash import bands, count_elements, signatures
 from orchard.llm.batches import pieces, utf8
 from orchard.llm.blocks import gather, pair_blocks, roots, runs
-from orchard.llm.components import connected_components, stored
+from orchard.llm.components import connected_components
 from orchard.llm.hashing import shingles
 from orchard.tables import table
+from orchard.workspace import stored
 
 MIN_SIMILARITY = 0.8
 
@@ -103,7 +104,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = MIN_SIMILARITY) -
     )
     keys = ["band", "low", "high"]
     blocks = stored(pair_blocks(members.join(groups, "band"), ["band"], "doc_id", BLOCK_ROWS), "bands")
-    compared = gather(blocks.join(docs.select("doc_id", "text"), "doc_id"), keys, "doc_id")
+    # Bands grow with the documents, so they are never broadcast.
+    texts = docs.select("doc_id", "text").hint("merge")
+    compared = gather(blocks.join(texts, "doc_id"), keys, "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, keys):
