@@ -9,7 +9,8 @@ parses as its type; SEX may be ``M``, ``F`` or a numeric code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -250,6 +251,54 @@ def credit_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return confusion_matrix(credit_classifier_predictions(spark, folder), by=["model"])
 
 
+def equal_bands(df: DataFrame, score: str, key: str, bands: int = 10) -> DataFrame:
+    """``df`` with ``band``: rows by falling ``score`` (0 to 1), then rising ``key``, cut into runs of equal size.
+
+    Sizes differ by one at most, larger runs first.  Rows are numbered within
+    narrow ranges of the score, on top of the counts of the ranges before.
+    """
+    ranged = df.withColumn("_range", F.floor((1 - F.col(score)) * 4096))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # 4,097 rows at most
+    sizes = ranged.groupBy("_range").count()
+    before = sizes.select(
+        "_range",
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("count").over(Window.partitionBy()).alias("_total"),
+    )
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(F.desc(score), key)) - 1
+    small, larger = F.floor(F.col("_total") / bands), F.col("_total") % bands
+    n = F.col("_place") + F.col("_before")
+    in_larger = F.floor(n / (small + 1))
+    band = F.when(in_larger < larger, in_larger).otherwise(larger + F.floor(F.try_divide(n - larger * (small + 1), small)))
+    return (
+        ranged.withColumn("_place", place)
+        .join(before, "_range")
+        .withColumn("band", (band + 1).cast("int"))
+        .drop("_range", "_before", "_total", "_place")
+    )
+
+
+def credit_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's probability of default, by a forest that never saw them, and their risk band.
+
+    Customers are halved by a hash of custid; each half is scored by the forest
+    fitted on the other.  An unknown feature is a value of its own, below all others.
+    """
+    accounts = credit_account_upsert(spark, folder).filter(F.col("custid").isNotNull())
+    known = [F.coalesce(c, F.lit(-1e9)).alias(c) for c in FEATURES]
+    rows = accounts.select("custid", "defaulted", F.col("defaulted").alias("label"), *known)
+    halves = assign_split(rows, ["custid"], test_share=0.5, seed=SPLIT_SEED)
+    halves = halves.select("custid", "defaulted", "label", "split", assemble(FEATURES).alias("features"))
+    scored = []
+    for fitted, other in (("train", "test"), ("test", "train")):
+        train = halves.filter((F.col("split") == fitted) & F.col("label").isNotNull())
+        forest = fit_forest(train, num_trees=30, max_depth=7, seed=MODEL_SEED)
+        scored.append(forest.transform(halves.filter(F.col("split") == other)))
+    probability = vector_to_array("probability")[1].alias("probability")
+    scores = stored(scored[0].union(scored[1]).select("custid", "defaulted", probability), "risk-scores")
+    return equal_bands(scores, "probability", "custid").select("custid", "defaulted", "probability", "band")
+
+
 def credit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Split rules of the credit tree, with the training rows reaching each leaf."""
     _, train, tree, _, _ = _fit_classifiers(spark, folder, tree_only=True)

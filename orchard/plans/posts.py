@@ -7,6 +7,7 @@ labelled posts only.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +28,33 @@ def labelled_posts(spark: SparkSession, folder: str) -> DataFrame:
     return posts.groupBy("post_id").agg(first.alias("p")).select("post_id", "p.*")
 
 
-def post_sentiment_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Naive Bayes on TF-IDF of the training posts; label 1.0 for ``positive``."""
+def _fit_sentiment(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:
+    """The labelled posts with their side of the split, and a classifier fitted on the training side."""
     rows = assign_split(labelled_posts(spark, folder), ["post_id"], test_share=0.3, seed=SPLIT_SEED)
     rows = stored(rows.withColumn("label", flag("sentiment", "positive")), "labelled-posts")
-    model = fit_text_classifier(rows.filter(F.col("split") == "train"), text="text")
+    return rows, fit_text_classifier(rows.filter(F.col("split") == "train"), text="text")
+
+
+def post_sentiment_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes on TF-IDF of the training posts; label 1.0 for ``positive``."""
+    rows, model = _fit_sentiment(spark, folder)
     return model.transform(rows.filter(F.col("split") == "test")).select("post_id", "label", "prediction")
 
 
+def post_stream_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the posts and score each that the classifier did not learn from, on its first arrival."""
+    _, model = _fit_sentiment(spark, folder)
+
+    def score(posts: DataFrame) -> DataFrame:
+        first = posts.filter(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
+        sides = assign_split(first, ["post_id"], test_share=0.3, seed=SPLIT_SEED)
+        new = sides.filter(F.col("sentiment").isNull() | (F.col("split") == "test"))
+        name = F.when(F.col("prediction") == 1.0, "positive").otherwise("negative")
+        return model.transform(new).select("post_id", "posted_at", "sentiment", name.alias("prediction"))
+
+    return replay(table(spark, folder, "posts"), score, fresh_folder(spark, "post-sentiment"))
+
+
 def post_arrival_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the posts in arrival order; per ten-second arrival batch, its rows and the last three batches' rows."""
     return replay(table(spark, folder, "posts"), arrival_batch_counts, fresh_folder(spark, "post-arrivals"))

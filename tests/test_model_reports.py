@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from orchard.plans import campaign, credit, fuel, messages, ratings
+from orchard.plans import campaign, credit, fuel, messages, posts, ratings
+from orchard.tables import table
 
 
 @pytest.mark.parametrize(
@@ -46,3 +47,26 @@ def test_factors_cover_the_training_ids(spark, sf0001):
         own = factors[factors["side"] == side]
         assert set(own["id"]) == set(train[f"{side}_id"]) and not own["id"].duplicated().any()
         assert own["factors"].map(len).eq(10).all()
+
+
+def test_risk_bands_have_equal_sizes_and_find_defaults(spark, sf001):
+    scores = credit.credit_risk_scores(spark, sf001).toPandas()
+    ordered = scores.sort_values(["probability", "custid"], ascending=[False, True])
+    assert ordered["band"].is_monotonic_increasing
+    sizes = scores["band"].value_counts().sort_index().tolist()
+    assert len(sizes) == 10 and sizes == sorted(sizes, reverse=True) and sizes[0] - sizes[-1] <= 1
+    known = scores.dropna(subset=["defaulted"])
+    rate = known["defaulted"].mean()
+    assert known.loc[known["band"] == 1, "defaulted"].mean() >= 2.5 * rate
+    assert abs(known["probability"].mean() - rate) < 0.03
+
+
+def test_streamed_posts_are_all_but_the_training_posts(spark, sf0001):
+    found = posts.post_stream_sentiment(spark, sf0001).toPandas()
+    rows = table(spark, sf0001, "posts").select("post_id", "sentiment").toPandas()
+    held_out = set(posts.post_sentiment_predictions(spark, sf0001).toPandas()["post_id"])
+    unlabelled = set(rows.loc[rows["sentiment"].isna(), "post_id"])
+    assert not found["post_id"].duplicated().any()
+    assert set(found["post_id"]) == held_out | unlabelled
+    known = found.dropna(subset=["sentiment"])
+    assert (known["sentiment"] == known["prediction"]).mean() > 0.8
