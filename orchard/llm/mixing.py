@@ -23,7 +23,7 @@ from orchard.tables import table
 
 BLOCK_DOCS = 4
 CYCLE = 1000  # slots in a cycle, give or take the rounding of the shares
-_RANGE_ROWS = 2048  # documents that are numbered together
+_RANGE_ROWS = 512  # documents that are numbered together
 _HASHES = 1 << 30
 
 
