@@ -21,7 +21,7 @@ from orchard.workspace import fresh_folder, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents with a main language, by a model of the labelled ones."""
+    """Keep documents with a language or several, by a model of the labelled ones."""
     return keep_identified(docs, train_language_model(docs))
 
 

@@ -178,8 +178,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
-    """``docs`` whose main language has at least ``min_share`` of the words; all columns stay.
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` for which a language is found, alone or in a mixture; all columns stay.
 
     Texts that are null or without letters have no language and go.
     """
@@ -188,8 +188,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in pieces(batches):
             found = identify(data, bounds, shared.value)
-            known = np.array([lang != UNDETERMINED for lang in found.main], bool)
-            yield rows.filter(pa.array(known & (found.score >= min_share)))
+            yield rows.filter(pa.array([lang != UNDETERMINED for lang in found.main], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
