@@ -5,11 +5,12 @@ may not come before slot i / w and must come before slot (i + 1) / w; taking at
 each slot the released block with the earliest deadline (Pfair scheduling) keeps
 every source within one block of its share at every point of the order.
 
-Weights are whole shares of a cycle of slots, so the order of sources repeats
-with the cycle.  It is worked out once for one cycle and looked up for each
-document, whose number within its source comes from counts of small hash ranges:
-no source is ever sorted or numbered in one task.  When a source runs out, its
-slots stay empty and the others go on at their shares of what is left.
+Weights are never rounded to a short cycle, so the order does not repeat.  It is
+worked out in stretches of slots, each on its own: which blocks were taken before
+a stretch follows from the weights alone (see ``_START``).  Documents are numbered
+within their source by counts of small hash ranges: no source is ever sorted or
+numbered in one task.  When a source runs out, its slots stay empty and the others
+go on at their shares of what is left.
 """
 
 from __future__ import annotations
@@ -22,51 +23,122 @@ from pyspark.sql import functions as F
 from orchard.tables import table
 
 BLOCK_DOCS = 4
-CYCLE = 1000  # slots in a cycle, give or take the rounding of the shares
+_STRETCH = 100  # slots that are worked out together, and more if a source is lighter than one in so many
+_LONGEST = 2000
+_UNIT = 1 << 36  # the sum of all weights, give or take their rounding
 _RANGE_ROWS = 512  # documents that are numbered together
 _HASHES = 1 << 30
 
 
-def _shares(docs: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
-    """(origin, share): the slots of each source in a cycle, one at least."""
-    sizes = docs.groupBy("origin").agg(F.sqrt(F.count("*")).alias("weight"))
+# In both expressions a stretch starts at time 0, and a source of weight p / total
+# is r / total of a block past its last whole one.  Its next block, number 0, is
+# then open: released before the stretch and due within or after it.
+#
+# Taking the earliest deadline first gives every block a slot that can have one
+# without displacing blocks of earlier deadlines.  So an open block was taken before
+# the stretch if, for every b from its release on back, the last b slots have room
+# for it beside the blocks that had to be taken in them (room[b - 1] counts what is
+# left).  All slots were filled, so as many open blocks were taken as their parts add up to.
+_START = """
+aggregate(
+  array_sort(filter(
+    transform(sources, (s, k) -> struct((total - s.r + s.p - 1) div s.p AS deadline, k AS k, (s.r + s.p - 1) div s.p AS back)),
+    x -> x.back > 0
+  )),
+  struct(
+    transform(
+      sequence(1L, greatest(1L, array_max(transform(sources, s -> (s.r + s.p - 1) div s.p)))),
+      b -> least(
+        b - aggregate(sources, 0L, (n, s) -> n + greatest(0L, s.p * b - s.r) div total),
+        aggregate(sources, 0L, (n, s) -> n + s.r) div total
+      )
+    ) AS room,
+    transform(sources, s -> 0L) AS taken
+  ),
+  (state, x) -> if(
+    array_min(slice(state.room, CAST(x.back AS int), size(state.room))) < 1,
+    state,
+    struct(
+      transform(state.room, (free, i) -> if(i + 1 >= x.back, free - 1, free)) AS room,
+      transform(state.taken, (n, k) -> if(k = x.k, 1L, n)) AS taken
+    )
+  ),
+  state -> state.taken
+)"""
+
+# The source k and its block n of every slot, as n * sources + k: of the released blocks, that with the earliest deadline.
+_ORDER = """
+aggregate(
+  sequence(0L, stretch - 1),
+  struct(taken, CAST(array() AS array<bigint>) AS order),
+  (state, slot) -> transform(
+    array(array_min(transform(sources, (s, k) -> if(
+      state.taken[k] * total - s.r < s.p * (slot + 1),
+      struct(((state.taken[k] + 1) * total - s.r + s.p - 1) div s.p AS deadline, k AS k),
+      NULL
+    ))).k),
+    first -> struct(
+      transform(state.taken, (n, k) -> if(k = first, n + 1, n)) AS taken,
+      concat(state.order, array(state.taken[first] * size(sources) + first)) AS order
+    )
+  )[0],
+  state -> state.order
+)"""
+
+
+def _weights(docs: DataFrame, weights: Mapping[str, float] | None) -> DataFrame:
+    """(origin, docs, p): the size of each source and its weight in whole units."""
+    sizes = docs.groupBy("origin").agg(F.count("*").alias("docs")).withColumn("weight", F.sqrt("docs"))
     if weights:
         given = F.coalesce(*(F.when(F.col("origin") == f"={k}", F.lit(float(w))) for k, w in weights.items()))
         sizes = sizes.withColumn("weight", F.coalesce(given, F.lit(float(min(weights.values())))))
-    share = F.round(F.col("weight") * CYCLE / F.sum("weight").over(Window.partitionBy())).cast("long")
-    return sizes.select("origin", F.greatest(share, F.lit(1)).alias("share"))
+    units = F.round(F.col("weight") * _UNIT / F.sum("weight").over(Window.partitionBy())).cast("long")
+    return sizes.select("origin", "docs", F.greatest(units, F.lit(1)).alias("p"))
 
 
-def _cycle(shares: DataFrame) -> DataFrame:
-    """(origin, share, slots, number, slot): where each source's blocks stand in one cycle."""
-    one = shares.agg(
-        F.array_sort(F.collect_list(F.struct("origin", "share"))).alias("sources"), F.sum("share").alias("slots")
+def _schedule(weights: DataFrame, block_docs: int) -> DataFrame:
+    """(origin, block, release, deadline, slot) of all blocks that have documents."""
+    one = weights.agg(
+        F.array_sort(F.collect_list(F.struct("origin", "p", "docs"))).alias("all"), F.sum("p").alias("total")
     )
-
-    def take(state, slot):
-        """Add the source of the next slot to the state (blocks taken by source, sources by slot)."""
-        waiting = F.transform(
-            F.col("sources"),
-            lambda s, k: F.when(
-                F.floor(state["taken"][k] * F.col("slots") / s["share"]) <= slot,
-                F.struct(
-                    F.ceil((state["taken"][k] + 1) * F.col("slots") / s["share"]).alias("deadline"), k.alias("k")
-                ),
+    # A light source's block stays open for long; stretches of that length keep the look back in proportion.
+    last, lightest = weights.agg(
+        F.max((F.col("docs") / block_docs + 2) / F.col("p")) * F.sum("p"), F.sum("p") / F.min("p")
+    ).first()
+    stretch = min(max(_STRETCH, int(lightest or 0)), _LONGEST)
+    count = int((last or 0) / stretch) + 1
+    spark = weights.sparkSession
+    done = "CAST(s.p AS decimal(19, 0)) * CAST(start AS decimal(19, 0))"
+    return (
+        spark.range(0, count, 1, min(count, 4 * spark.sparkContext.defaultParallelism))
+        .select((F.col("id") * stretch).alias("start"), F.lit(stretch).cast("long").alias("stretch"))
+        .join(F.broadcast(one.where("total IS NOT NULL")))
+        .withColumn(
+            "sources",
+            F.expr(
+                "transform(all, s -> struct(s.origin AS origin, s.docs AS docs, s.p AS p,"
+                f" {done} div total AS whole, CAST({done} % total AS bigint) AS r))"
             ),
         )
-        first = F.array_min(waiting)["k"]
-        taken = F.transform(state["taken"], lambda n, k: n + F.when(k == first, 1).otherwise(0))
-        return F.struct(taken.alias("taken"), F.concat(state["order"], F.array(first)).alias("order"))
-
-    start = F.struct(
-        F.transform("sources", lambda s: F.lit(0)).alias("taken"), F.array().cast("array<int>").alias("order")
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.col("slots") - 1), start, take, lambda state: state["order"])
-    in_source = Window.partitionBy("origin").orderBy("slot")
-    return (
-        one.select("sources", "slots", F.posexplode(order).alias("slot", "k"))
-        .select("slots", "slot", F.expr("inline(array(sources[k]))"))
-        .withColumn("number", F.row_number().over(in_source) - 1)
+        .withColumn("taken", F.expr(_START))
+        .select("start", "total", "sources", F.posexplode(F.expr(_ORDER)).alias("at", "x"))
+        .select(
+            "start",
+            "total",
+            "at",
+            F.expr("x div size(sources)").alias("n"),
+            F.expr("inline(array(sources[CAST(x % size(sources) AS int)]))"),
+        )
+        .select(
+            "origin",
+            F.expr("CAST(whole + n AS bigint)").alias("block"),
+            F.expr("start + (n * total - r - pmod(n * total - r, p)) div p").alias("release"),
+            F.expr("start + ((n + 1) * total - r + p - 1) div p").alias("deadline"),
+            (F.col("start") + F.col("at")).alias("slot"),
+            "docs",
+        )
+        .where(F.col("block") * block_docs < F.col("docs"))
+        .drop("docs")
     )
 
 
@@ -92,33 +164,25 @@ def mix_sources(
     row = row.withColumn("range", F.floor(F.col("h") * ranges / _HASHES))
 
     earlier = Window.partitionBy("origin").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    before = row.groupBy("origin", "range").count().select(
-        "origin", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")
+    sizes = row.groupBy("origin", "range").count()
+    before = sizes.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    first = F.floor(F.col("before") / block_docs)
+    # The blocks of each range come as one row, so that documents are moved once.
+    blocks = (
+        before.withColumn(
+            "block", F.explode(F.sequence(first, F.floor((F.col("before") + F.col("count") - 1) / block_docs)))
+        )
+        .join(_schedule(_weights(row, weights), block_docs), ["origin", "block"])
+        .groupBy("origin", "range", "before")
+        .agg(F.array_sort(F.collect_list(F.struct("block", "release", "deadline", "slot"))).alias("blocks"))
     )
     in_range = Window.partitionBy("origin", "range").orderBy("h", "row.doc_id")
-    numbered = (
+    return (
         row.withColumn("n", F.row_number().over(in_range) - 1)
-        .join(before, ["origin", "range"])
+        .join(blocks, ["origin", "range"])
         .withColumn("n", F.col("n") + F.col("before"))
-        .withColumn("block", F.floor(F.col("n") / block_docs))
-    )
-    shares = _shares(row, weights)
-    cycle = _cycle(shares)  # about CYCLE rows, or one for each source
-    share, slots, block = F.col("share"), F.col("slots"), F.col("block")
-    return (
-        numbered.join(F.broadcast(shares), "origin")
-        .withColumn("number", F.pmod("block", "share"))
-        .join(F.broadcast(cycle.drop("share")), ["origin", "number"])
-        .select(
-            "row.*",
-            F.struct(
-                "block",
-                F.floor(block * slots / share).alias("release"),
-                F.ceil((block + 1) * slots / share).alias("deadline"),
-                (F.floor(block / share) * slots + F.col("slot")).alias("slot"),
-                F.pmod("n", F.lit(block_docs)).alias("place"),
-            ).alias("mix"),
-        )
+        .withColumn("block", F.col("blocks")[(F.floor(F.col("n") / block_docs) - first).cast("int")])
+        .select("row.*", F.struct("block.*", F.pmod("n", F.lit(block_docs)).alias("place")).alias("mix"))
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from orchard.llm import mixing
 from orchard.llm.mixing import mix_sources
 
 SCHEMA = "doc_id long, source string, mix string"
@@ -31,7 +32,22 @@ def test_every_source_keeps_within_one_block_of_its_weight(spark):
             taken[by_slot[slot]] += 1
         for source in SIZES:
             if slot < last[source]:
-                assert abs(taken[source] - weights.get(source, 1) / total * (slot + 1)) < 1.05  # shares are rounded
+                assert abs(taken[source] - weights.get(source, 1) / total * (slot + 1)) < 1
+
+
+def test_weights_hold_over_many_stretches(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH", 50)
+    monkeypatch.setattr(mixing, "_LONGEST", 50)
+    weights = {"a": 1, "b": 2, "c": 0.003, "d": 0.7, "e": 0.71}
+    sizes = {"a": 2000, "b": 4000, "c": 6, "d": 1400, "e": 1420}
+    rows = mixed(spark, sizes, weights=weights, block_docs=1)
+    assert len({r["slot"] for r in rows}) == len(rows) == sum(sizes.values())
+    taken: Counter = Counter()
+    for slot, row in enumerate(rows[:8800]):  # no source has run out yet
+        assert row["slot"] == slot and row["release"] <= slot < row["deadline"]
+        taken[row["source"]] += 1
+        for source, weight in weights.items():
+            assert abs(taken[source] - weight / sum(weights.values()) * (slot + 1)) < 1
 
 
 def test_no_documents_and_repeated_rows(spark):
