@@ -5,13 +5,16 @@ anchors, the longest sequence that has the same order in both is kept, and the
 gaps between them are aligned in the same way.  The share of the template's
 words that are aligned is its coverage.
 
-Long documents are aligned in windows of twice the template's length, each half
-a window on, so that a copy of the template lies whole in one of them and other
-copies do not keep its words from being unique.
+Long documents are aligned in windows, so that other copies do not keep a copy's
+words from being unique.  Windows open wherever enough of the template's words
+follow, an eighth of the template apart.  They are that much longer than the
+template or than twice its length: a copy with insertions of up to its own length
+lies whole in one of them, wherever it stands.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -78,17 +81,22 @@ class Templates:
     """License texts as sequences of word numbers."""
 
     def __init__(self, texts: Sequence[tuple[str, str]], threshold: float):
-        hashes, first = words(*utf8(pa.array([text for _, text in texts])))
+        parts = [re.split("[{}]", text) for _, text in texts]  # every second part is a phrase in braces
+        hashes, first = words(*utf8(pa.array([part for own in parts for part in own])))
         self.names = [name for name, _ in texts]
         self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
-        self.templates = [numbers[a:b].tolist() for a, b in zip(first[:-1], first[1:])]
-        self.has = np.zeros((len(self.vocabulary), len(texts)), np.float32)
-        for k, template in enumerate(self.templates):
-            self.has[template, k] = 1
-        # A covered template lacks few words, so most of its different words are there.
-        length = np.array([len(t) for t in self.templates])
-        self.needed = self.has.sum(axis=0) - (1 - threshold) * length
-        self.threshold = threshold
+        self.templates: list[list[int]] = []
+        self.phrases: list[list[tuple[int, int]]] = []
+        self.times = np.zeros((len(self.vocabulary), len(texts)), np.float32)
+        at = 0
+        for k, own in enumerate(parts):
+            bounds = first[at : at + len(own) + 1]
+            at += len(own)
+            self.templates.append(numbers[bounds[0] : bounds[-1]].tolist())
+            places = (bounds - bounds[0]).tolist()
+            self.phrases.append(list(zip(places[1:-1:2], places[2::2])))
+            np.add.at(self.times[:, k], self.templates[k], 1)
+        self.needed = threshold * np.array([len(t) for t in self.templates])
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each word; -1 for words of no template."""
@@ -99,13 +107,37 @@ class Templates:
         """(aligned words, first word, end, k) of the copies of template k in a text of word numbers."""
         template = self.templates[k]
         size = len(template)
-        for start in range(0, max(len(text) - size, 1), size):
-            window = text[start : start + 2 * size]
-            own = np.unique(window[window >= 0])
-            if self.has[own, k].sum() >= self.needed[k]:
-                pairs = align(window.tolist(), template)
-                if len(pairs) >= self.threshold * size:
-                    yield len(pairs), start + pairs[0][0], start + pairs[-1][0] + 1, k
+        step = max(size // 8, 1)
+        times = np.where(text >= 0, self.times[text, k], 0)
+        places = np.flatnonzero(times)
+        order = np.argsort(text[places], kind="stable")
+        again = np.flatnonzero(np.diff(text[places][order]) == 0)
+        before = np.full(len(places), -1)  # where the same word stands before
+        before[order[again + 1]] = places[order[again]]
+        for width in (size + step, 2 * size + step):
+            # A window can align a word as often as the template has it; count it at its first place there.
+            opens = np.maximum(before, places - width) + 1
+            gain = np.bincount(np.maximum(opens, 0), times[places], len(text) + 1)
+            gain -= np.bincount(places + 1, times[places], len(text) + 1)
+            last = -step
+            for start in np.flatnonzero(np.cumsum(gain)[:-1] >= self.needed[k]).tolist():
+                if start - last < step:
+                    continue
+                last = start
+                window = text[start : start + width].tolist()
+                pairs = align(window, template)
+                if len(pairs) >= self.needed[k] and self.has_phrases(window, pairs, k):
+                    a, b = pairs[0][0], pairs[-1][0] + 1
+                    if b - a <= 2 * size:
+                        yield len(pairs), start + a, start + b, k
+
+    def has_phrases(self, text: list[int], pairs: list[tuple[int, int]], k: int) -> bool:
+        """Whether an aligned text has the phrases of template k word for word."""
+        template = self.templates[k]
+        return all(
+            any(a <= p < b and i >= p - a and text[i - p + a : i - p + b] == template[a:b] for i, p in pairs)
+            for a, b in self.phrases[k]
+        )
 
     def find(self, text: np.ndarray, candidates: Sequence[int]) -> list[tuple[int, int, int, int]]:
         """The copies of some templates; of those that overlap, the one with most aligned words, then the shortest."""
@@ -124,7 +156,8 @@ def find_licenses(
 
     Returns a row for each copy with a coverage of at least ``threshold``: doc_id,
     license, template (number of the text), coverage, and start and end in code
-    points.  Case and punctuation do not matter.  Where copies of several templates
+    points.  Case and punctuation do not matter.  Phrases that a text has in braces
+    must be there word for word.  Where copies of several templates
     overlap, the one with the most words in common counts.  Null and empty texts
     match nothing.
     """
@@ -139,7 +172,7 @@ def find_licenses(
             present = np.zeros((rows.num_rows, len(known.vocabulary)), np.float32)
             present[owner[number >= 0], number[number >= 0]] = 1
             found = []
-            likely = present @ known.has >= known.needed
+            likely = present @ known.times >= known.needed
             for text in np.flatnonzero(likely.any(axis=1)).tolist():
                 own = number[first[text] : first[text + 1]]
                 for aligned, a, b, k in known.find(own, np.flatnonzero(likely[text]).tolist()):
