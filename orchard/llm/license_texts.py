@@ -1,7 +1,13 @@
-"""License texts and notices to look for, by SPDX identifier."""
+"""License texts and notices to look for, by SPDX identifier.
+
+Phrases in braces tell a license from its other versions and variants: a copy
+counts only if it has them word for word.
+"""
 
 from __future__ import annotations
 
+from pkgutil import get_data
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -56,7 +62,7 @@ OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
 _APACHE_NOTICE = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License
@@ -65,34 +71,124 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 
-_GPL_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the
+_GNU_NOTICE = """
+This {kind} is free software: you can redistribute it and/or modify it under the terms of the
+{{{name}}} as published by the Free Software Foundation, either {{{version}}} of the
 License, or (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
+This {kind} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
+for more details.
 """
 
 _MPL_NOTICE = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+_BSD_ADVERTISING = """
+3. {All advertising materials} mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization.
+"""
+
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+3. This notice may not be removed or altered from any source distribution.
+"""
+
+_BOOST = """
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce,
+display, distribute, execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the
+following:
+The copyright notices in the Software and this entire statement, including the above license grant,
+this restriction and the following disclaimer, must be included in all copies of the Software, in
+whole or in part, and all derivative works of the Software, unless such copies or derivative works
+are solely in the form of machine-executable object code generated by a source language processor.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND
+NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE
+LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
+# Licenses whose whole terms are in license_terms/.
+_TERMS = (
+    "AGPL-3.0 Apache-2.0 Artistic-1.0-Perl CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-3.0"
+    " LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0 Unlicense"
+).split()
+
+_GNU = (
+    ("GPL-1.0", "GNU General Public License", "version 1"),
+    ("GPL-2.0", "GNU General Public License", "version 2"),
+    ("GPL-3.0", "GNU General Public License", "version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "version 3"),
+    ("LGPL-2.0", "GNU Library General Public License", "version 2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "version 2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "version 3"),
+)
+
+_NAMED = (
+    ("Apache-2.0", "Apache License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("EPL-1.0", "Eclipse Public License 1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("ISC", "ISC License"),
+    ("MPL-1.1", "Mozilla Public License 1.1"),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+)
+
+_CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
 # (identifier, text); a license may have several texts.
 LICENSE_TEXTS = (
     ("MIT", _MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
     ("ISC", _ISC),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_WARRANTY),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + _BSD_WARRANTY),
     ("Apache-2.0", _APACHE_NOTICE),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", _GPL_NOTICE),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}."),
     ("MPL-2.0", _MPL_NOTICE),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES.replace("3.", "4.") + _BSD_WARRANTY),
+    ("Zlib", _ZLIB),
+    ("BSL-1.0", _BOOST),
+    ("CC0-1.0", "Licensed under {CC0 1.0}."),
+    *((name, get_data(__package__, f"license_terms/{name}.txt").decode()) for name in _TERMS),
+    *(
+        (spdx, _GNU_NOTICE.format(kind=kind, name=name, version=version))
+        for spdx, name, version in _GNU
+        for kind in ("program", "library")
+    ),
+    *((spdx, f"This work is licensed under the {{{name}}}, {{{version}}}.") for spdx, name, version in _GNU),
+    *((spdx, f"Licensed under the {{{name}}}, {{{version}}}.") for spdx, name, version in _GNU),
+    *((spdx, f"Licensed under the {{{name}}}.") for spdx, name in _NAMED),
+    *(
+        (f"CC-{code}-{version}", f"Licensed under {{CC {code} {version}}}.")
+        for code, _ in _CREATIVE_COMMONS
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+    ),
+    *(
+        (f"CC-{code}-{version}", f"licensed under a {{Creative Commons {name} {version} {scope}}} License")
+        for code, name in _CREATIVE_COMMONS
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+    ),
 )
