@@ -4,8 +4,9 @@ The search compares MinHash signatures of word shingles.  A short item has next
 to no Jaccard similarity with a long document, so items are partitioned by size
 and each document is covered by overlapping windows of a size fit for each
 partition: an item of up to n shingles lies within a window of 2n, and resembles
-it enough to share a signature value.  Items that do are verified by the exact
-share of their shingles that the document contains.
+it enough to share a signature value.  Items of very few shingles resemble even the
+smallest window too little, so their shingles are looked up one by one.  The items
+found are verified by the exact share of their shingles that the document contains.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ MIN_CONTAINMENT = 0.8
 SIGNATURE = 64
 
 _SMALLEST = 8  # shingles in the smallest size partition; each further one doubles
+_FEW = 4  # items with fewer shingles are looked up by each of them
 _INDEX_BYTES = 16 << 20  # text of the items that are searched for in one pass
 _SALTS = mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64))
 
@@ -43,6 +45,10 @@ class ItemIndex:
         hashes, bounds = shingles(*utf8(pa.array(texts, pa.string())))
         self.threshold = threshold
         self.items = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        few = [(x, i) for i, own in enumerate(self.items) if len(own) < _FEW for x in own.tolist()]
+        few.sort()
+        self.few_hashes = np.array([x for x, _ in few], np.uint64)
+        self.few_items = [i for _, i in few]
         self.partitions: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         sizes = np.array([max(len(x) - 1, 0) // _SMALLEST for x in self.items], np.int64)
         levels = np.array([int(s).bit_length() for s in sizes], np.int64)
@@ -78,6 +84,11 @@ class ItemIndex:
                 for w in np.flatnonzero(leading[k][(window >> np.uint64(48)).astype(np.int64)]).tolist():
                     text = int(owner[opens[w]])
                     candidates.update((text, int(i)) for i in items[least[k] == window[w]])
+        if self.few_items:
+            low, high = (np.searchsorted(self.few_hashes, hashes, side) for side in ("left", "right"))
+            for at in np.flatnonzero(low < high).tolist():
+                text = int(np.searchsorted(first, at, "right")) - 1
+                candidates.update((text, i) for i in self.few_items[low[at] : high[at]])
         last, own = -1, None
         for text, item in sorted(candidates):
             if text != last:

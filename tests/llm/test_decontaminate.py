@@ -28,6 +28,14 @@ def test_items_in_long_and_short_documents(spark, monkeypatch):
     assert {r["doc_id"] for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
 
 
+def test_items_of_one_shingle_are_always_found(spark):
+    items = [prose(5000 + i, 5) for i in range(1500)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"{prose(i, 40)} {item} {prose(i + 9000, 40)}" for i, item in enumerate(items)])
+    found = find_benchmark_items(docs, benchmark).where("doc_id = item_id")
+    assert found.count() == len(items)
+
+
 def test_nothing_to_compare(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     docs = documents(spark, ["a text of several words"])
