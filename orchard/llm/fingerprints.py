@@ -26,7 +26,7 @@ from orchard.llm.hashing import SubstringHasher, mix
 
 WINDOW = 16
 _RUN = WINDOW  # a run is never longer than a window, so none reaches from one text into another
-_WINS = 4  # runs in which a window must be the rarest
+_WINS = 8  # runs in which a window must be the rarest
 _LEVELS = 1000
 _DULL = 100  # levels so low that the window hardly holds more than one character
 
@@ -180,7 +180,7 @@ def fingerprint(text: str | Column, counts: list[int]) -> Column:
 
     Equal texts have equal fingerprints.  A null text counts as an empty one.  All
     of a text is read, however long it is; its fingerprint takes up to 344
-    characters for every 160 features, or about 2,000 bytes.  A text shorter than
+    characters for every 160 features, or about 3,000 bytes.  A text shorter than
     a window is like no other that differs.
     """
 
