@@ -5,7 +5,8 @@ edit leaves a pivot and all of the word on one side of it as they were: the begi
 up to the first pivot, if the edit comes after it, or else the end from the second
 pivot on.  That side ends (or begins) with a rare bigram in both words.  So each word
 is indexed by its two sides, and looked up by the sides that end or begin with any of
-its own rarest bigrams.  Words that meet there are compared.
+its own rarest bigrams.  Words that meet there are compared, unless they have too many
+different bigrams.
 """
 
 from __future__ import annotations
@@ -85,7 +86,11 @@ def _frequencies(words: DataFrame) -> np.ndarray:
 
 
 def _index(words: DataFrame) -> DataFrame:
-    """``words`` (word, n) with the sides that each is found by, those it looks up, and how far its prefix goes."""
+    """``words`` (word, n) with the sides that each is found by and those it looks up.
+
+    ``reach`` is the rank up to which a word's bigrams count as its rarest, and
+    ``held`` has a bit for each of its bigrams.
+    """
     frequency = words.sparkSession.sparkContext.broadcast(_frequencies(words))
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +104,8 @@ def _index(words: DataFrame) -> DataFrame:
             pair = pivots(grams, np.where(rare, frequency.value[grams.bucket], np.inf))
             head = grams.hasher(bounds[grams.owner], grams.end)
             tail = mix(grams.hasher(grams.start, bounds[grams.owner + 1]))
+            bits = np.uint64(1) << (grams.bucket % 64).astype(np.uint64)
+            held = np.bitwise_or.reduceat(bits, grams.first).view(np.int64)
             found_by = np.stack([head[pair[:, 0]], tail[pair[:, 1]]], axis=1).view(np.int64)
             rare = np.flatnonzero(rare)
             looks_up = np.stack([head[rare], tail[rare]], axis=1).view(np.int64).ravel()
@@ -107,10 +114,10 @@ def _index(words: DataFrame) -> DataFrame:
                 pa.ListArray.from_arrays(pa.array(2 * np.arange(rows.num_rows + 1), pa.int32()), found_by.ravel()),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), looks_up),
             ]
-            columns = [rows.column("word"), rows.column("n"), pa.array(reach), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "reach", "found_by", "looks_up"])
+            columns = [rows.column("word"), rows.column("n"), pa.array(reach), pa.array(held), *lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["word", "n", "reach", "held", "found_by", "looks_up"])
 
-    schema = "word string, n long, reach long, found_by array<long>, looks_up array<long>"
+    schema = "word string, n long, reach long, held long, found_by array<long>, looks_up array<long>"
     return words.mapInArrow(sides, schema)
 
 
@@ -120,15 +127,18 @@ def near_words(words: DataFrame) -> DataFrame:
     Words are distinct and have at least four code points.  Every pair comes in both orders.
     """
     index = stored(_index(words), "word-index")
-    own = index.select("word", "n", "reach", F.explode("found_by").alias("side"))
+    own = index.select("word", "n", "reach", "held", F.explode("found_by").alias("side"))
     other = index.select(
         F.col("word").alias("other"),
         F.col("n").alias("other_n"),
         F.col("reach").alias("other_reach"),
+        F.col("held").alias("other_held"),
         F.explode("looks_up").alias("side"),
     )
-    # A pivot that the edit spares is in the prefix of the word whose prefix goes further.
-    met = own.join(other, "side").where("reach <= other_reach AND levenshtein(word, other, 1) = 1")
+    # A pivot that the edit spares is among the rarest bigrams of the word where these reach further.
+    # One edit takes away two bigrams at most and brings two at most.
+    likely = "reach <= other_reach AND bit_count(held ^ other_held) <= 4"
+    met = own.join(other, "side").where(f"{likely} AND levenshtein(word, other, 1) = 1")
     both = F.array(
         F.struct("word", "other", "other_n"),
         F.struct(F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("other_n")),
