@@ -32,16 +32,19 @@ class Packed(NamedTuple):
     n_values: int
 
 
+_PART_WIDTHS = np.array([x.bit_length() for x in range(1 << 16)], np.uint8)
+
+
 def _widths(values: np.ndarray) -> np.ndarray:
-    """Bits that each value needs (0 for 0)."""
-    width = np.zeros(len(values), np.uint8)
-    rest = values
-    for shift in (32, 16, 8, 4, 2, 1):
-        high = rest >> np.uint64(shift)
-        big = high > 0
-        width += big.astype(np.uint8) * np.uint8(shift)
-        rest = np.where(big, high, rest)
-    return width + (rest > 0)
+    """Bits that each value needs (0 for 0), looked up 16 bits at a time."""
+    width = _PART_WIDTHS[values & np.uint64(0xFFFF)]
+    for shift in (16, 32, 48):
+        more = np.flatnonzero(values >> np.uint64(shift))
+        if not len(more):
+            break
+        width[more] = _PART_WIDTHS[(values[more] >> np.uint64(shift)) & np.uint64(0xFFFF)]
+        width[more] += np.where(width[more] > 0, np.uint8(shift), np.uint8(0))
+    return width
 
 
 def pack(values: np.ndarray) -> Packed:
@@ -57,7 +60,7 @@ def pack(values: np.ndarray) -> Packed:
 
     # The selector with the most values that fits at each place; 0 where none does.
     width = _widths(flat)
-    selector = np.zeros(len(flat), np.uint8)
+    held = np.zeros(len(flat), np.uint8)  # 15 - selector, the greater the more values a word holds
     widest, reach = width.copy(), 1
     for choice in range(14, 0, -1):
         count = int(_COUNTS[choice])
@@ -65,7 +68,8 @@ def pack(values: np.ndarray) -> Packed:
             step = min(reach, count - reach)
             widest[:-step] = np.maximum(widest[:-step], widest[step:])
             reach += step
-        selector[widest <= _BITS[choice]] = choice
+        np.maximum(held, (widest <= _BITS[choice]) * np.uint8(15 - choice), out=held)
+    selector = np.where(held > 0, np.uint8(15) - held, np.uint8(0))
 
     # Walk all blocks at once, a word at a time.
     ends = np.full(n_blocks, BLOCK)

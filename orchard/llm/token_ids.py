@@ -42,14 +42,14 @@ class WordEncoder:
 
     Byte-level BPE never joins a blank to the non-blank before it, so a text may
     be cut at each blank that stands alone between two words, and its words
-    encoded one by one.  Texts with other white space beside a blank are encoded
-    whole.  At most about ``max_words`` words are remembered; the memory then
+    encoded one by one.  Texts with other white space beside a blank, or with the
+    name of a special token, are encoded whole.  At most about ``max_words`` words are remembered; the memory then
     starts afresh, which changes the speed and not the ids.
     """
 
     def __init__(self, tokenizer_json: str, max_words: int = 600_000):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._max_words = max_words
         self._known: dict[str, bytes] = {}  # ids of the word with a blank before it
         vocabulary = self._tokenizer.get_vocab()
@@ -59,7 +59,8 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
-        split = [(text or "").split(" ") for text in texts]
+        named = [any(name in text for name in self._names) if text else False for text in texts]
+        split = [[""] if by_name else (text or "").split(" ") for text, by_name in zip(texts, named)]
         first = [parts[0] for parts in split]
         split = [parts[1:] for parts in split]
         if len(self._known) > self._max_words:
@@ -81,8 +82,9 @@ class WordEncoder:
         """Remember new words.  Parts that are empty or have white space at an end are not words."""
         known, marks = self._known, self._marks
         words, marked = [], []
+        new.discard("")
         for word in new:
-            if not word or word[0].isspace() or word[-1].isspace():
+            if word.strip() != word:
                 continue
             if word[-1] in marks and word[-2:-1].isalpha():
                 marked.append(word)

@@ -14,6 +14,7 @@ from tests.llm.texts import documents, prose
 
 RNG = np.random.default_rng(5)
 ODD = [None, "", " ", "a", "  a  b\n c\t d  x ", "don't 've  ' s", "a \n b", " lead", "trail ", "\x1c a　b", "x y z", "<|endoftext|> x"]
+ODD += ["stone river<|endoftext|>stone river", "<|endoftext|>", "river <|endoftext|"]
 
 
 @pytest.mark.parametrize(
@@ -35,7 +36,6 @@ def test_words_encode_like_whole_texts():
     with open(default_tokenizer(), encoding="utf-8") as f:
         content = f.read()
     whole = Tokenizer.from_str(content)
-    whole.encode_special_tokens = True
     texts = ODD + [prose(i, 300) for i in range(20)]
     encoder = WordEncoder(content, max_words=50)
     for _ in range(2):  # the second time from memory
@@ -48,7 +48,6 @@ def test_files_hold_documents_in_order(spark, tmp_path):
     folder = str(tmp_path / "ids")
     write_token_files(documents(spark, texts, 7), ["doc_id"], default_tokenizer(), folder)
     whole = Tokenizer.from_file(default_tokenizer())
-    whole.encode_special_tokens = True
     start = 0
     found = read_token_files(spark, folder).orderBy("doc_id").collect()
     assert [r["doc_id"] for r in found] == list(range(len(texts)))
