@@ -7,8 +7,10 @@ buffer per task, never one task holding the group.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,40 +60,64 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     return _pearson_of(a.cast("double"), b.cast("double"))
 
 
+_PAIR_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
+_PAIR_ENDS = ["least_x", "most_x", "least_y", "most_y"]
+
+
+def _pair_sums(values: np.ndarray) -> np.ndarray:
+    """What the correlation of each pair of columns needs, over the rows where both are present.
+
+    Ten matrices, in the order of ``_PAIR_SUMS`` and ``_PAIR_ENDS``.
+    """
+    there = ~np.isnan(values)
+    known, one = np.where(there, values, 0.0), there.astype(float)
+    x, xx = known.T @ one, (known * known).T @ one
+
+    def least_of(values: np.ndarray) -> np.ndarray:
+        own = [np.where(there & other[:, None], values, np.inf).min(axis=0, initial=np.inf) for other in there.T]
+        return np.stack(own, axis=1)
+
+    least, most = least_of(values), -least_of(-values)
+    return np.stack([one.T @ one, x, x.T, xx, xx.T, known.T @ known, least, most, least.T, most.T])
+
+
 def _pair_correlations(df: DataFrame, cols: Sequence[str], target: str | None = None) -> DataFrame:
     """(a, b, corr) from one pass over ``df``: every pair a < b, or ``target`` with each column.
 
-    Each row's values are packed into one array and exploded once per pair
-    (pair numbers are a literal array, so the plan stays small and compiled);
-    pairs are aggregated by number with map-side partial aggregation.  A
-    column paired with itself is exactly 1.0, or NULL when it is constant.
+    Every task adds up the sums and products of all pairs as matrices and sends one
+    row for each pair.  Values are taken from their column's mean, so that large ones lose no
+    digits.  A column paired with itself is exactly 1.0, or NULL when it is constant.
     """
     n = len(cols)
-    if target is None:
-        pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
-    else:
-        t = list(cols).index(target)
-        pairs = [(t, j) for j in range(n)]
+    t = None if target is None else list(cols).index(target)
+    wanted = [(i, j) for i in range(n) for j in range(n) if (i < j if t is None else i == t)]
+    pairs = np.array(wanted, np.int32).reshape(-1, 2)
+    values = df.select(*(F.col(c).cast("double").alias(f"v{k}") for k, c in enumerate(cols)))
+    present = [F.when(_present(F.col(c)), F.col(c)) for c in values.columns]
+    means = [m if m is not None and np.isfinite(m) else 0.0 for m in values.agg(*map(F.avg, present)).first()]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _pair_sums(np.zeros((0, n)))
+        for batch in batches:
+            columns = [batch.column(k).to_numpy(zero_copy_only=False).astype(float) for k in range(n)]
+            new = _pair_sums(np.stack(columns, axis=1) - means)
+            total[:6] += new[:6]
+            total[[6, 8]] = np.minimum(total[[6, 8]], new[[6, 8]])
+            total[[7, 9]] = np.maximum(total[[7, 9]], new[[7, 9]])
+        own = dict(zip([*_PAIR_SUMS, *_PAIR_ENDS], total[:, pairs[:, 0], pairs[:, 1]]))
+        yield pa.RecordBatch.from_pydict({"i": pairs[:, 0], "j": pairs[:, 1], **own})
+
+    schema = "i int, j int, " + ", ".join(f"{c} double" for c in [*_PAIR_SUMS, *_PAIR_ENDS])
+    ends = [(F.min if c.startswith("least") else F.max)(c).alias(c) for c in _PAIR_ENDS]
+    sums = values.mapInArrow(add_up, schema).groupBy("i", "j").agg(*(F.sum(c).alias(c) for c in _PAIR_SUMS), *ends)
+    spread = F.sqrt(F.expr("(xx - x * x / n) * (yy - y * y / n)"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.expr("xy - x * y / n"), spread)))
+    varies = F.expr("n >= 2 AND least_x < most_x AND least_y < most_y")
     names = F.array(*[F.lit(c) for c in cols])
-    first = F.array(*[F.lit(i + 1) for i, _ in pairs])
-    second = F.array(*[F.lit(j + 1) for _, j in pairs])
-    packed = df.select(F.array(*[F.col(c).cast("double") for c in cols]).alias("_v"))
-    k = F.col("_k") + 1
-    long = packed.select("_v", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))).alias("_k")).select(
-        F.element_at(first, k).alias("i"),
-        F.element_at(second, k).alias("j"),
-        F.element_at(F.col("_v"), F.element_at(first, k)).alias("x"),
-        F.element_at(F.col("_v"), F.element_at(second, k)).alias("y"),
-    )
-    x, y = F.col("x"), F.col("y")
-    corr = _pearson_of(x, y)
-    if target is not None:
-        self_corr = F.when(F.stddev_samp(F.when(_present(x) & _present(y), x)) > 0, F.lit(1.0))
-        corr = F.when(F.col("i") == F.col("j"), self_corr).otherwise(corr)
-    return long.groupBy("i", "j").agg(corr.alias("corr")).select(
-        F.element_at(names, F.col("i")).alias("a"),
-        F.element_at(names, F.col("j")).alias("b"),
-        "corr",
+    return sums.select(
+        F.element_at(names, F.col("i") + 1).alias("a"),
+        F.element_at(names, F.col("j") + 1).alias("b"),
+        F.when(varies, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(corr)).alias("corr"),
     )
 
 

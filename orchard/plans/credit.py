@@ -9,6 +9,11 @@ parses as its type; SEX may be ``M``, ``F`` or a numeric code.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    NaiveBayesModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +31,7 @@ from orchard.operators.stats import column_profile, correlation_matrix, outcome_
 from orchard.operators.trees import fit_forest, fit_tree, tree_rules
 from orchard.operators.upsert import CurrentTable, merge_latest
 from orchard.sources.lines import classify_lines, quarantine, read_audit
+from orchard.store import shared_model, shared_table, table_version
 from orchard.tables import table
 from orchard.workspace import stored
 
@@ -67,14 +73,13 @@ def classified_lines(spark: SparkSession, folder: str) -> DataFrame:
     return classify_lines(_lines(spark, folder), EXPORT_SCHEMA)
 
 
-def clean_accounts(spark: SparkSession, folder: str, line_no: bool = False) -> DataFrame:
-    """The kept records, typed, one row per kept line (repeats stay)."""
+def _parse_accounts(spark: SparkSession, folder: str) -> DataFrame:
     kept = classified_lines(spark, folder).filter(F.col("kind") == "kept")
     rec = F.col("record")
     return kept.select(
         "line_id",
         "file_name",
-        *(["line_no"] if line_no else []),
+        "line_no",
         rec["custid"].alias("custid"),
         rec["limit_bal"].alias("limit_bal"),
         normalize_codes(rec["sex"], SEX_CODES).alias("sex"),
@@ -82,15 +87,25 @@ def clean_accounts(spark: SparkSession, folder: str, line_no: bool = False) -> D
     )
 
 
-def credit_ingest_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse, validate and write the typed account records; returns the written table.
+def _exports(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """What results made from the parsed exports depend on: the lines and how they are read."""
+    return table_version(spark, folder, "credit_lines"), EXPORT_SCHEMA.json() + repr(SEX_CODES)
+
+
+def clean_accounts(spark: SparkSession, folder: str, line_no: bool = False) -> DataFrame:
+    """The kept records, typed, one row per kept line (repeats stay).
 
-    Writing the table cuts the lineage: later steps read typed Parquet
-    instead of re-parsing text.
+    The first job parses the exports and writes the records; later ones read them.
     """
-    out = workspace.fresh_folder(spark, "credit-accounts")
-    clean_accounts(spark, folder).write.parquet(out)
-    return spark.read.parquet(out)
+    records = shared_table(
+        spark, "credit-accounts", _exports(spark, folder), lambda: _parse_accounts(spark, folder)
+    )
+    return records if line_no else records.drop("line_no")
+
+
+def credit_ingest_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse and validate the exports and write the typed account records; returns the written table."""
+    return clean_accounts(spark, folder)
 
 
 def credit_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,27 +233,30 @@ def _model_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _fit_classifiers(spark: SparkSession, folder: str, tree_only: bool = False):
-    """The three classifiers, fitted on one persisted, shared training side."""
-    rows = _model_rows(spark, folder).persist()
+def _classifier(spark: SparkSession, folder: str, rows: DataFrame, name: str):
+    """One of the three classifiers, fitted on the training side by the first job that needs it."""
     train = rows.filter(F.col("split") == "train")
-    tree = fit_tree(train, max_depth=6, seed=MODEL_SEED)
-    if tree_only:
-        return rows, train, tree, None, None
-    forest = fit_forest(train, num_trees=5, max_depth=5, seed=MODEL_SEED)
-    bayes = fit_naive_bayes(train, features="abs_features")
-    return rows, train, tree, forest, bayes
+    kind, fit = {
+        "tree": (DecisionTreeClassificationModel, lambda: fit_tree(train, max_depth=6, seed=MODEL_SEED)),
+        "forest": (
+            RandomForestClassificationModel,
+            lambda: fit_forest(train, num_trees=5, max_depth=5, seed=MODEL_SEED),
+        ),
+        "naive_bayes": (NaiveBayesModel, lambda: fit_naive_bayes(train, features="abs_features")),
+    }[name]
+    key = _exports(spark, folder), SPLIT_SEED, MODEL_SEED
+    return shared_model(spark, f"credit-{name}", key, kind, fit)
 
 
 def credit_classifier_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Tree, forest and Naive Bayes, fitted on one shared training side, scored on the test side."""
-    rows, _, tree, forest, bayes = _fit_classifiers(spark, folder)
+    rows = _model_rows(spark, folder)
     test = rows.filter(F.col("split") == "test")
-    cols = ["line_id", "custid", "label", "prediction"]
     scored = [
-        tree.transform(test).select(F.lit("tree").alias("model"), *cols),
-        forest.transform(test).select(F.lit("forest").alias("model"), *cols),
-        bayes.transform(test).select(F.lit("naive_bayes").alias("model"), *cols),
+        _classifier(spark, folder, rows, name)
+        .transform(test)
+        .select(F.lit(name).alias("model"), "line_id", "custid", "label", "prediction")
+        for name in ("tree", "forest", "naive_bayes")
     ]
     return scored[0].unionByName(scored[1]).unionByName(scored[2])
 
@@ -301,8 +319,9 @@ def credit_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Split rules of the credit tree, with the training rows reaching each leaf."""
-    _, train, tree, _, _ = _fit_classifiers(spark, folder, tree_only=True)
-    return tree_rules(spark, tree, train, FEATURES)
+    rows = _model_rows(spark, folder)
+    tree = _classifier(spark, folder, rows, "tree")
+    return tree_rules(spark, tree, rows.filter(F.col("split") == "train"), FEATURES)
 
 
 def _segment_input(spark: SparkSession, folder: str) -> DataFrame:
