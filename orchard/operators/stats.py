@@ -40,26 +40,6 @@ def column_profile(df: DataFrame, cols: Sequence[str], name: str = "column") ->
     )
 
 
-def _pearson_of(x: Column, y: Column) -> Column:
-    both = _present(x) & _present(y)
-    xa, xb = F.when(both, x), F.when(both, y)
-    r = F.try_divide(F.covar_samp(xa, xb), F.stddev_samp(xa) * F.stddev_samp(xb))
-    # least/greatest skip NULL, so clamp only a present value.
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-
-
-def pearson(a: str | Column, b: str | Column) -> Column:
-    """Aggregate: Pearson correlation over rows where both values are present.
-
-    NULL (never an error) when fewer than two such rows exist or either side
-    is constant there; NaN counts as missing.  Clamped to [-1, 1] against
-    rounding.
-    """
-    a = F.col(a) if isinstance(a, str) else a
-    b = F.col(b) if isinstance(b, str) else b
-    return _pearson_of(a.cast("double"), b.cast("double"))
-
-
 _PAIR_SUMS = ["n", "x", "y", "xx", "yy", "xy"]
 _PAIR_ENDS = ["least_x", "most_x", "least_y", "most_y"]
 

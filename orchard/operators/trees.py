@@ -9,7 +9,6 @@ aggregation over the training rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
@@ -23,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orchard.workspace import fresh_folder
+
 
 def fit_tree(
     train: DataFrame, features: str = "features", label: str = "label", max_depth: int = 6, seed: int = 7
@@ -60,43 +61,32 @@ def tree_summary(spark: SparkSession, model: DecisionTreeClassificationModel) ->
     )
 
 
-_SPLIT = re.compile(r"^(If|Else) \(feature (\d+) (<=|>|in|not in) (.+)\)$")
-_LEAF = re.compile(r"^Predict: (\S+)$")
-_TREE = re.compile(r"^Tree (\d+) \(weight")
-
-
-def leaf_paths(model, feature_names: Sequence[str]) -> list[tuple[int, int, str, float]]:
-    """(tree, leaf, rule, prediction) for every leaf, leaves numbered in pre-order.
+def leaf_paths(spark: SparkSession, model, feature_names: Sequence[str]) -> list[tuple[int, int, str, float]]:
+    """(tree, leaf, rule, prediction) for every leaf, leaves numbered from left to right.
 
-    Leaf numbers match the model's ``leafCol`` output.  The tree structure is
-    model-sized text held on the driver.
+    Leaf numbers match the model's ``leafCol`` output.  The nodes come from the table
+    that the model is saved as; their number depends on the model and not on the data.
     """
+    folder = fresh_folder(spark, "tree-nodes")
+    model.save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    node = "nodeData.*" if "nodeData" in saved.columns else "*"
+    tree = F.col("treeID") if "nodeData" in saved.columns else F.lit(0)
+    columns = ["id", "prediction", "leftChild", "rightChild", "split"]
+    nodes = {(r["tree"], r["id"]): r for r in saved.select(tree.alias("tree"), node).select("tree", *columns).collect()}
     out: list[tuple[int, int, str, float]] = []
-    tree, leaf = 0, 0
-    path: list[tuple[int, str]] = []
-    for raw in model.toDebugString.splitlines()[1:]:
-        text = raw.strip()
-        if not text:
-            continue
-        depth = len(raw) - len(raw.lstrip(" "))
-        m = _TREE.match(text)
-        if m:
-            tree, leaf, path = int(m.group(1)), 0, []
-            continue
-        m = _SPLIT.match(text)
-        if m:
-            while path and path[-1][0] >= depth:
-                path.pop()
-            name = feature_names[int(m.group(2))]
-            path.append((depth, f"{name} {m.group(3)} {m.group(4)}"))
-            continue
-        m = _LEAF.match(text)
-        if m:
-            while path and path[-1][0] >= depth:
-                path.pop()
-            rule = " AND ".join(p for _, p in path) or "TRUE"
-            out.append((tree, leaf, rule, float(m.group(1))))
-            leaf += 1
+    for tree in sorted({t for t, _ in nodes}):
+        leaf, rest = 0, [(0, [])]
+        while rest:
+            at, path = rest.pop()
+            own = nodes[tree, at]
+            if own["leftChild"] < 0:
+                out.append((tree, leaf, " AND ".join(path) or "TRUE", own["prediction"]))
+                leaf += 1
+                continue
+            name, (threshold,) = feature_names[own["split"]["featureIndex"]], own["split"]["leftCategoriesOrThreshold"]
+            rest.append((own["rightChild"], [*path, f"{name} > {threshold}"]))
+            rest.append((own["leftChild"], [*path, f"{name} <= {threshold}"]))
     return out
 
 
@@ -109,7 +99,7 @@ def tree_rules(
     class_names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per leaf: tree, leaf, rule, prediction and the training rows reaching it."""
-    paths = leaf_paths(model, feature_names)
+    paths = leaf_paths(spark, model, feature_names)
     schema = T.StructType(
         [
             T.StructField("tree", T.IntegerType()),

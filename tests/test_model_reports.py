@@ -70,3 +70,29 @@ def test_streamed_posts_are_all_but_the_training_posts(spark, sf0001):
     assert set(found["post_id"]) == held_out | unlabelled
     known = found.dropna(subset=["sentiment"])
     assert (known["sentiment"] == known["prediction"]).mean() > 0.8
+
+
+def credit_training_rows(spark, folder):
+    """The complete credit records on the training side."""
+    sides = credit.credit_split(spark, folder).select("line_id", "split")
+    records = credit.clean_accounts(spark, folder).join(sides, "line_id")
+    return records.where("split = 'train'").dropna(subset=credit.VALUES)
+
+
+@pytest.mark.parametrize(
+    ("rules", "inputs"),
+    [
+        (credit.credit_tree_rules, credit_training_rows),
+        (campaign.campaign_forest_rules, None),
+    ],
+)
+def test_every_training_row_reaches_one_leaf_of_each_tree(spark, sf0001, rules, inputs):
+    """Each rule holds for as many training rows as its leaf counts."""
+    found = rules(spark, sf0001).toPandas()
+    totals = found.groupby("tree")["train_rows"].sum()
+    assert totals.nunique() == 1 and not found.duplicated(["tree", "leaf"]).any()
+    if inputs is not None:
+        train = inputs(spark, sf0001)
+        assert totals.iloc[0] == train.count()
+        for row in found.itertuples():
+            assert train.where(row.rule).count() == row.train_rows

@@ -63,7 +63,7 @@ def test_tree_recovers_a_threshold_and_counts_leaves(spark):
     assert rules.train_rows.sum() == 400
     assert all(r.startswith("x ") for r in rules.rule)
     forest = fit_forest(df, num_trees=3, max_depth=2, seed=1)
-    paths = leaf_paths(forest, ["x", "noise"])
+    paths = leaf_paths(spark, forest, ["x", "noise"])
     assert {p[0] for p in paths} == {0, 1, 2}
     counts = tree_rules(spark, forest, df, ["x", "noise"]).groupBy("tree").agg(F.sum("train_rows").alias("n"))
     assert {r.n for r in counts.collect()} == {400}
