@@ -74,17 +74,3 @@ def bands(signature: np.ndarray, rows: int) -> np.ndarray:
     for k in range(rows):
         total = mix(total * _STEP + grouped[:, :, k])
     return total
-
-
-def multiset_jaccard(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted arrays that may repeat elements."""
-    if not len(a) or not len(b):
-        return float(len(a) == len(b))
-    shared = np.minimum(
-        np.searchsorted(b, a, "right") - np.searchsorted(b, a, "left"),
-        np.searchsorted(a, a, "right") - np.searchsorted(a, a, "left"),
-    )
-    first = np.ones(len(a), bool)
-    first[1:] = a[1:] != a[:-1]
-    both = int(shared[first].sum())
-    return both / (len(a) + len(b) - both)

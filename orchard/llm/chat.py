@@ -66,11 +66,14 @@ def render_conversations(turns: DataFrame) -> DataFrame:
 
     Columns: conv_id, part (0 for all but very long conversations), n_turns and
     n_copies of the whole conversation, and text.  A null role is written as
-    ``unknown`` and a null text as an empty one.
+    ``unknown`` and a null text as an empty one.  Role marks within a role or text get
+    a backslash (``<\\|im_start|>``), so that no text can pass for a turn of its own.
     """
-    message = F.struct(
-        "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    role, text = (
+        F.replace(F.coalesce(c, F.lit(other)), F.lit("<|im_"), F.lit("<\\|im_")).alias(c)
+        for c, other in (("role", "unknown"), ("text", ""))
     )
+    message = F.struct("turn", role, text)
     return (
         turns.where("turn IS NOT NULL")
         .select("conv_id", "turn", "role", "text")

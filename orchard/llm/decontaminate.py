@@ -5,7 +5,8 @@ to no Jaccard similarity with a long document, so items are partitioned by size
 and each document is covered by overlapping windows of a size fit for each
 partition: an item of up to n shingles lies within a window of 2n, and resembles
 it enough to share a signature value.  Items of very few shingles resemble even the
-smallest window too little, so their shingles are looked up one by one.  The items
+smallest window too little, so their shingles are looked up one by one; an item
+shorter than a shingle is looked up among all runs of as many words.  The items
 found are verified by the exact share of their shingles that the document contains.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.batches import pieces, utf8
-from orchard.llm.hashing import mix, shingles
+from orchard.llm.hashing import SHINGLE_WORDS, mix, shingles, words
 from orchard.tables import table
 
 MIN_CONTAINMENT = 0.8
@@ -45,6 +46,18 @@ class ItemIndex:
         hashes, bounds = shingles(*utf8(pa.array(texts, pa.string())))
         self.threshold = threshold
         self.items = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        texts = pa.array(texts, pa.string())
+        length = np.diff(words(*utf8(texts))[1])
+        # (hashes, items) of the items of each length below a shingle's
+        self.short: dict[int, tuple[np.ndarray, list[int]]] = {}
+        for width in range(1, SHINGLE_WORDS):
+            own = np.flatnonzero(length == width)
+            if len(own):
+                hashes, _ = shingles(*utf8(texts.take(pa.array(own))), width)
+                order = np.argsort(hashes)
+                self.short[width] = hashes[order], own[order].tolist()
+                for i in own.tolist():
+                    self.items[i] = np.zeros(0, np.uint64)
         few = [(x, i) for i, own in enumerate(self.items) if len(own) < _FEW for x in own.tolist()]
         few.sort()
         self.few_hashes = np.array([x for x, _ in few], np.uint64)
@@ -61,8 +74,18 @@ class ItemIndex:
                 leading[np.arange(SIGNATURE)[:, None], (least >> np.uint64(48)).astype(np.int64)] = True
                 self.partitions[level] = (np.array(own), least, leading)
 
+    def _search_short(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        for width, (wanted, items) in self.short.items():
+            hashes, first = shingles(data, bounds, width)
+            low, high = (np.searchsorted(wanted, hashes, side) for side in ("left", "right"))
+            at = np.flatnonzero(low < high)
+            owner = np.searchsorted(first, at, "right") - 1
+            for text, item in sorted({(t, i) for t, a in zip(owner.tolist(), at) for i in items[low[a] : high[a]]}):
+                yield text, item, 1.0
+
     def search(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(text, item, share of the item's shingles in the text) where that share reaches the threshold."""
+        yield from self._search_short(data, bounds)
         hashes, first = shingles(data, bounds)
         if not len(hashes) or not self.partitions:
             return
@@ -116,8 +139,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     Returns doc_id, item_id and containment, the share of the item's distinct
     five-word shingles that the document has, for every pair with at least
     ``threshold``.  Words are compared without case and punctuation.  Null and
-    empty texts match nothing; an item of fewer than five words matches only a
-    document of the same words.  Repeated rows repeat their matches.
+    empty texts match nothing; an item of fewer than five words is found where its
+    words follow each other.  Repeated rows repeat their matches.
     """
     spark = docs.sparkSession
     kind = dict(benchmark.dtypes)["item_id"]

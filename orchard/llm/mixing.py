@@ -153,7 +153,11 @@ def mix_sources(
     of any such column) holds the document's block within its source, the block's
     release, deadline and slot, and the document's place in the block; ordering
     by slot and place mixes the sources.  Rows that repeat are separate documents.
+    Weights must be above 0: leave a source out of ``docs`` to leave it out of the mix.
+    Of equal deadlines, the source that comes first by name goes first.
     """
+    if weights and not all(0 < w < float("inf") for w in weights.values()):
+        raise ValueError("the weight of every source must be above 0 and finite")
     columns = [c for c in docs.columns if c != "mix"]
     origin = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     row = docs.select(

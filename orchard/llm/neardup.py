@@ -67,7 +67,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = MIN_SIMILARITY) -
     that is its own).  Equal texts are duplicates, and so are texts whose shingles
     have a similarity of ``threshold`` or more, directly or through others; case
     and punctuation do not matter to shingles.  Documents of fewer than five
-    words count as one shingle.  A null text is no duplicate of any other.
+    words count as one shingle.  A null text is no duplicate of any other.  Rows with
+    the same doc_id and text are one document and come back as one row.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +119,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = MIN_SIMILARITY) -
     links = stored(compared.mapInArrow(compare, "a long, b long"), "links")
     classes = (
         signed.select("doc_id", "h1", "h2")
+        .distinct()
         .join(distinct.select("h1", "h2", F.col("doc_id").alias("id")), ["h1", "h2"])
         .join(connected_components(links), "id", "left")
         .select("doc_id", F.coalesce("component", "id").alias("class_id"))
     )
-    alone = docs.where("text IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
+    alone = docs.where("text IS NULL").select("doc_id", F.col("doc_id").alias("class_id")).distinct()
     return classes.union(alone).withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 

@@ -42,3 +42,18 @@ def test_nothing_to_compare(spark):
     assert find_benchmark_items(docs, benchmark).count() == 0
     assert drop_contaminated(docs, benchmark).count() == 1
     assert find_benchmark_items(documents(spark, []), benchmark).count() == 0
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = ["solar eclipse", "Eclipse", "a total solar eclipse", "Solar eclipse!", "eclipse solar"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, ["We saw a solar eclipse from the harbor.", "eclipse", "solar", "a total solar, eclipse"])
+    found = {(r["doc_id"], r["item_id"], r["containment"]) for r in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(0, 0, 1), (0, 1, 1), (0, 3, 1), (1, 1, 1), (3, 0, 1), (3, 1, 1), (3, 2, 1), (3, 3, 1)}
+    assert [r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()] == [2]
+
+
+def test_repeated_rows_repeat_their_matches(spark):
+    benchmark = spark.createDataFrame([(1, prose(3, 30))], "item_id long, text string")
+    docs = documents(spark, [prose(3, 30)])
+    assert find_benchmark_items(docs.union(docs), benchmark).count() == 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from orchard.llm import mixing
 from orchard.llm.mixing import mix_sources
 
@@ -54,3 +56,9 @@ def test_no_documents_and_repeated_rows(spark):
     assert mixed(spark, {}) == []
     twice = spark.createDataFrame([(1, "a", "x"), (1, "a", "x")], SCHEMA)
     assert {r["mix"]["place"] for r in mix_sources(twice).collect()} == {0, 1}
+
+
+def test_weights_must_be_above_zero(spark):
+    for weight in (0, -1, float("inf"), float("nan")):
+        with pytest.raises(ValueError, match="above 0"):
+            mixed(spark, weights={"a": 1, "b": weight})

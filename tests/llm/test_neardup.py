@@ -43,6 +43,12 @@ def test_classes_equal_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in found)
 
 
+def test_repeated_rows_are_one_document(spark):
+    docs = documents(spark, [prose(1, 50), prose(2, 50), None])
+    found = near_duplicate_classes(docs.union(docs)).collect()
+    assert sorted((r["doc_id"], r["class_id"], r["kept"]) for r in found) == [(k, k, True) for k in range(3)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
