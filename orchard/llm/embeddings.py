@@ -1,11 +1,14 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass orders the vectors of a label by bits that say on which side of random
-planes they lie.  Vectors at a small angle agree in most bits, so they come to
-stand in the same window, the run of vectors with equal leading bits, in some
-pass.  All vectors of a window are compared exactly, in blocks of bounded size,
-and the links of all passes are united.  The number of leading bits grows with
-the table so that windows stay small, and the number of passes with the bits.
+Each pass gives every vector a code, the sides of random planes on which it lies,
+and sorts the vectors of a label by it.  Vectors at a small angle agree in most
+sides, so in some pass they agree in the leading ones and stand close together.
+The order is cut into blocks of bounded size, and each vector is compared with its
+own block and the blocks next to it.  Where more vectors share their leading bits
+than two blocks hold, as a large group of near copies does, the window goes on
+to the end of that run, one pair of blocks at a time, so no link is lost to the
+bound.  The links of all passes are united.  The number of leading bits grows with
+the table, and the number of passes with the bits.
 """
 
 from __future__ import annotations
@@ -18,29 +21,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.blocks import gather, pair_blocks, roots, runs
+from orchard.llm.blocks import gather, roots, runs
 from orchard.llm.components import connected_components
 from orchard.tables import table
 from orchard.workspace import stored
 
 MIN_COSINE = 0.98
-WINDOW_ROWS = 1024  # vectors that an average window holds at most
-BLOCK_ROWS = 1024
-MISSED = 1e-6  # chance that a pair just similar enough shares no window in any pass
+BLOCK_ROWS = 256
+CODE_BITS = 48
+MISSED = 1e-6  # chance that a pair just similar enough shares its leading bits in no pass
 
 
 def plan_passes(n_vectors: int, cosine: float) -> tuple[int, int]:
-    """(leading bits, passes) for the vectors of one label."""
-    bits = max(0, math.ceil(math.log2(max(n_vectors, 1) / WINDOW_ROWS)))
+    """(leading bits, passes) for the vectors of one label.
+
+    Vectors that share the leading bits fill about a block.
+    """
+    bits = min(CODE_BITS, max(1, math.ceil(math.log2(max(n_vectors, 1) / BLOCK_ROWS))))
     together = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, 1 if bits == 0 else math.ceil(math.log(MISSED) / math.log(1 - together))
+    return bits, math.ceil(math.log(MISSED) / math.log(1 - together))
+
 
+def _codes(vectors: np.ndarray, passes: int) -> np.ndarray:
+    """The code of each vector in each pass, as integers that sort like their bits."""
+    planes = np.random.default_rng([7, vectors.shape[1]]).standard_normal((vectors.shape[1], passes * CODE_BITS))
+    sides = (vectors @ planes > 0).reshape(len(vectors), passes, CODE_BITS)
+    return sides @ (1 << np.arange(CODE_BITS)[::-1])
 
-def _codes(vectors: np.ndarray, bits: int, passes: int) -> np.ndarray:
-    """The leading bits of each vector in each pass, as integers."""
-    planes = np.random.default_rng([7, vectors.shape[1]]).standard_normal((vectors.shape[1], passes * bits))
-    sides = (vectors @ planes > 0).reshape(len(vectors), passes, bits)
-    return (sides << np.arange(bits)).sum(axis=2)
+
+def _in_order(codes: DataFrame, bits: int) -> DataFrame:
+    """Sort (id, label, pass, code) and number the blocks of that order.
+
+    Returns id, label, pass, the leading bits as ``prefix``, ``block``, and in
+    ``first`` and ``last`` the blocks up to which the row's window reaches.
+    """
+    order = ["pass", "label", "code", "id"]
+    placed = stored(
+        codes.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")),
+        "vector-order",
+    )
+    # Rows are numbered within their partition; one shift for each makes that a place in the whole.
+    parts = placed.groupBy("part").agg(F.min("row"), F.count("*")).orderBy("part").collect()
+    before = np.cumsum([0, *(count for _, _, count in parts)]).tolist()
+    shifts = [(part, start - row) for (part, row, _), start in zip(parts, before)]
+    shifts = codes.sparkSession.createDataFrame(shifts, "part int, shift long")
+    blocks = placed.join(F.broadcast(shifts), "part").select(
+        "id",
+        "label",
+        "pass",
+        F.shiftright("code", CODE_BITS - bits).alias("prefix"),
+        F.floor((F.col("row") + F.col("shift")) / BLOCK_ROWS).alias("block"),
+    )
+    run = ["pass", "label", "prefix"]
+    long_runs = blocks.groupBy(*run).agg(F.min("block").alias("start"), F.max("block").alias("end")).where("end > start + 1")
+    return blocks.join(long_runs, run, "left").select(
+        *blocks.columns,
+        F.least("start", F.col("block") - 1).alias("first"),
+        F.greatest("end", F.col("block") + 1).alias("last"),
+    )
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -80,43 +120,62 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits, passes = plan_passes(largest, min_cosine)
 
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(batch.column("embedding").offsets.to_numpy())
             for length in np.unique(lengths).tolist():
                 own = batch.filter(pa.array(lengths == length))
-                codes = _codes(_matrix(own.column("embedding"), length), bits, passes)
-                yield own.append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
-
-    members = (
-        distinct.select("id", "copies", "label", "embedding")
-        .mapInArrow(order, "id long, copies long, label long, embedding array<double>, codes array<long>")
-        .select("*", F.posexplode("codes").alias("pass", "code"))
+                codes = _codes(_matrix(own.column("embedding"), length), passes)
+                yield own.select(["id", "label"]).append_column("codes", pa.array(list(codes), pa.list_(pa.int64())))
+
+    codes = distinct.select("id", "label", "embedding").mapInArrow(encode, "id long, label long, codes array<long>")
+    spots = _in_order(codes.select("id", "label", F.posexplode("codes").alias("pass", "code")), bits)
+    spot = F.struct("pass", "block", "prefix", "first", "last")
+    by_vector = spots.groupBy("id").agg(F.array_sort(F.collect_list(spot)).alias("spots"))
+    block, other = F.col("spot.block"), F.col("other")
+    windows = (
+        distinct.join(by_vector, "id")
+        .withColumn("spot", F.explode("spots"))
+        .withColumn("other", F.explode(F.sequence("spot.first", "spot.last")))
+        .where(block != other)
+        .select(
+            "id",
+            "copies",
+            "label",
+            "embedding",
+            "spot.pass",
+            F.col("spots.block").alias("blocks"),
+            F.col("spots.prefix").alias("prefixes"),
+            F.least(block, other).alias("low"),
+            F.greatest(block, other).alias("high"),
+            (block < other).alias("in_low"),
+        )
     )
-    keys = ["label", "pass", "code", "low", "high"]
-    blocks = gather(pair_blocks(members, keys[:3], "id", BLOCK_ROWS), keys, "id")
+    keys = ["label", "pass", "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, keys):
-            column = {c: run.column(c).combine_chunks() for c in ("id", "copies", "pass", "embedding", "codes", "in_low")}
+            column = {name: run.column(name).combine_chunks() for name in run.column_names}
             ids, copies = column["id"].to_numpy(), column["copies"].to_numpy()
             unit = _matrix(column["embedding"], len(column["embedding"][0]))
             unit = unit / np.abs(unit).max(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             linked = unit @ unit.T >= min_cosine
             np.fill_diagonal(linked, False)
-            if run.column("low")[0] != run.column("high")[0]:
-                side = column["in_low"].to_numpy(zero_copy_only=False)
-                linked &= side[:, None] != side[None, :]
-            # A pair counts in the first pass that brings it together.
-            new = linked.copy()
-            codes = _matrix(column["codes"], passes)
+            # Pairs within a block count where it meets the next one, as the lower of the two.
+            low = column["in_low"].to_numpy(zero_copy_only=False)
+            within = column["high"][0].as_py() == column["low"][0].as_py() + 1
+            new = linked & ((low[:, None] | low) if within else (low[:, None] != low))
+            # A pair counts in the first pass whose windows bring it together.
+            blocks, prefixes = _matrix(column["blocks"], passes), _matrix(column["prefixes"], passes)
             for earlier in range(column["pass"][0].as_py()):
-                new &= codes[:, earlier, None] != codes[None, :, earlier]
+                apart = np.abs(blocks[:, earlier, None] - blocks[:, earlier]) > 1
+                new &= apart & (prefixes[:, earlier, None] != prefixes[:, earlier])
             n_links, root = new @ copies, ids[roots(linked)]
             some = (n_links > 0) | (root != ids)
             yield pa.RecordBatch.from_pydict({"a": ids[some], "b": root[some], "n_links": n_links[some]})
 
+    blocks = gather(windows, keys, "id")
     links = stored(blocks.mapInArrow(compare, "a long, b long, n_links long"), "links")
     return (
         rows.select("vec_id", "h1", "h2", F.col("embedding").isNotNull().alias("usable"))

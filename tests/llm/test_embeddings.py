@@ -12,8 +12,7 @@ SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "WINDOW_ROWS", 32)
-    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 8)
     rng = np.random.default_rng(2)
     centre = rng.standard_normal((12, 16))
     noise = rng.standard_normal((300, 16)) * rng.choice([0.0, 0.1, 0.14, 1.0], (300, 1))
