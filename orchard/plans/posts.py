@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orchard.functions.columns import flag
 from orchard.operators.bayes import fit_text_classifier
 from orchard.operators.split import assign_split
-from orchard.streaming.posts import arrival_batch_counts, hourly_unique_posts, replay
+from orchard.streaming.posts import arrival_batch_counts, hourly_unique_posts, replay, run_first_arrivals
 from orchard.tables import table
 from orchard.workspace import fresh_folder, stored
 
@@ -46,13 +46,17 @@ def post_stream_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     _, model = _fit_sentiment(spark, folder)
 
     def score(posts: DataFrame) -> DataFrame:
-        first = posts.filter(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
-        sides = assign_split(first, ["post_id"], test_share=0.3, seed=SPLIT_SEED)
-        new = sides.filter(F.col("sentiment").isNull() | (F.col("split") == "test"))
+        sides = assign_split(posts, ["post_id"], test_share=0.3, seed=SPLIT_SEED)
         name = F.when(F.col("prediction") == 1.0, "positive").otherwise("negative")
-        return model.transform(new).select("post_id", "posted_at", "sentiment", name.alias("prediction"))
+        # Posts learned from stay in the sink without a prediction, so that later deliveries are known.
+        new = F.col("sentiment").isNull() | (F.col("split") == "test")
+        return model.transform(sides).select("post_id", "posted_at", "sentiment", F.when(new, name).alias("prediction"))
 
-    return replay(table(spark, folder, "posts"), score, fresh_folder(spark, "post-sentiment"))
+    def run(posts: DataFrame, sink: str, checkpoint: str) -> None:
+        run_first_arrivals(posts, score, sink, checkpoint)
+
+    scored = replay(table(spark, folder, "posts"), lambda posts: posts, fresh_folder(spark, "post-sentiment"), run=run)
+    return scored.where("prediction IS NOT NULL")
 
 
 def post_arrival_batch_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,33 @@ def hourly_unique_posts(posts: DataFrame, lateness: str = "1 hour") -> DataFrame
     return counts.select(F.col("w.start").alias("window_start"), "posts")
 
 
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """The delivery of each post that arrived first; of those at the same time, the least by its other values."""
+    values = [c for c in posts.columns if c != "post_id"]
+    first = F.min_by(F.struct(*values), F.struct("arrived_at", *values))
+    return posts.where("post_id IS NOT NULL").groupBy("post_id").agg(first.alias("_first")).select("post_id", "_first.*")
+
+
+def run_first_arrivals(posts: DataFrame, change: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
+    """Process everything that has landed: ``change`` posts on their first arrival, and append them to the sink.
+
+    ``change`` returns one row with its post_id for each post.  Each micro-batch is cut
+    down to the first delivery of each post, and posts that the sink holds already
+    are left out.  A micro-batch that is repeated after a failure thus adds what is missing
+    and nothing twice.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        changed = change(first_arrivals(batch).limit(0))
+        changed.write.mode("append").parquet(sink)
+        known = spark.read.schema(changed.schema).parquet(sink).select("post_id")
+        change(first_arrivals(batch).join(known, "post_id", "left_anti")).write.mode("append").parquet(sink)
+
+    writer = posts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def run_available(result: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
     """Process everything that has landed, append closed rows to the sink, then stop."""
     writer = (
@@ -115,25 +142,30 @@ def run_available(result: DataFrame, sink: str, checkpoint: str, name: str | Non
     writer.start(sink).awaitTermination()
 
 
-def replay(posts: DataFrame, build: Callable[[DataFrame], DataFrame], work: str, span_days: int = 120) -> DataFrame:
+def replay(
+    posts: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
+    work: str,
+    span_days: int = 120,
+    run: Callable[[DataFrame, str, str], None] = run_available,
+) -> DataFrame:
     """Run a job over a table of past posts as if they arrived now, and read the sink table.
 
-    The posts land in the order of arrival, ``span_days`` at a time, each time as
-    many files as Spark has tasks for them.  The job processes what has landed
-    and stops; the next run goes on from its checkpoint.
+    The posts are dealt once into folders by their time of arrival and land in that
+    order, ``span_days`` at a time.  ``run`` processes what has landed and stops; the next
+    run goes on from its checkpoint.
     """
     spark = posts.sparkSession
     landing, control, sink, checkpoint = (f"{work}/{name}" for name in ("landing", "control", "sink", "checkpoint"))
     posts = posts.select(*POST_SCHEMA.names)
     posts.limit(0).write.parquet(landing)
     result = build(post_stream(spark, landing, control))
-    first, last = posts.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    while first is not None and first <= last:
-        after = first + dt.timedelta(days=span_days)
-        arrived = F.col("arrived_at")
-        posts.filter((arrived >= F.lit(first)) & (arrived < F.lit(after))).write.mode("append").parquet(landing)
-        run_available(result, sink, checkpoint)
-        first = after
+    span = F.floor(F.unix_seconds("arrived_at") / (span_days * 86400))
+    posts.where("arrived_at IS NOT NULL").withColumn("span", span).write.partitionBy("span").parquet(f"{work}/spans")
+    spans = spark.read.schema(T.StructType([*POST_SCHEMA, T.StructField("span", T.LongType())])).parquet(f"{work}/spans")
+    for (number,) in spans.select("span").distinct().orderBy("span").collect():
+        spans.where(F.col("span") == number).drop("span").write.mode("append").parquet(landing)
+        run(result, sink, checkpoint)
     end_input(spark, control)
-    run_available(result, sink, checkpoint)
+    run(result, sink, checkpoint)
     return spark.read.parquet(sink)

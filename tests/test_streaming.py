@@ -15,6 +15,7 @@ from orchard.streaming.posts import (
     hourly_unique_posts,
     post_stream,
     run_available,
+    run_first_arrivals,
 )
 
 
@@ -131,3 +132,31 @@ def test_replay_of_a_table_in_many_files(spark):
     data.repartition(5).write.parquet(f"{work}/posts.parquet")
     got = posts.post_arrival_batch_counts(spark, work)
     assert got.agg(F.sum("rows")).first()[0] == data.count()
+
+
+def test_the_first_arrival_counts_in_and_across_micro_batches(spark):
+    # Made-up deliveries of three posts: the file order is not the order of arrival.
+    day = dt.datetime(2025, 3, 1)
+    landings = [[(1, 5, "later"), (1, 2, "first"), (2, 3, "only")], [(1, 6, "again"), (3, 8, "later"), (3, 7, "first")]]
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = None
+    for checkpoint, landing in [("cp", landings[0]), ("cp", landings[1]), ("lost", [])]:
+        rows = [(post, day, day + dt.timedelta(hours=hour), text, None) for post, hour, text in landing]
+        spark.createDataFrame(rows, POST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        stream = stream or post_stream(spark, f"{work}/landing", f"{work}/control")
+        # The last run has lost its progress and sees all posts again.
+        run_first_arrivals(stream, lambda df: df.select("post_id", "text"), f"{work}/sink", f"{work}/{checkpoint}")
+    end_input(spark, f"{work}/control")
+    run_first_arrivals(stream, lambda df: df.select("post_id", "text"), f"{work}/sink", f"{work}/cp")
+    found = sorted(tuple(r) for r in spark.read.parquet(f"{work}/sink").collect())
+    assert found == [(1, "first"), (2, "only"), (3, "first")]
+
+
+def test_scored_posts_are_the_first_to_arrive(spark, data_root):
+    folder = f"{data_root}/odd"
+    raw = spark.read.parquet(f"{folder}/posts.parquet").toPandas()
+    first = raw.groupby("post_id").arrived_at.min()
+    deliveries = {(r.post_id, r.posted_at, r.sentiment) for r in raw.itertuples() if r.arrived_at == first[r.post_id]}
+    scored = posts.post_stream_sentiment(spark, folder).toPandas()
+    assert len(scored) and scored.post_id.is_unique
+    assert all((r.post_id, r.posted_at, r.sentiment) in deliveries for r in scored.itertuples())
