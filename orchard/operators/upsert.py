@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.workspace import stored
+from orchard.store import add_version, find
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,17 +39,26 @@ def merge_latest(
 
 
 class CurrentTable:
-    """A stored table of current records; every merge writes its next version."""
+    """A named table of current records under the shared folder, which any session can open by its name.
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], purpose: str):
-        self._keys, self._order, self._purpose = keys, order, purpose
-        self._rows: DataFrame | None = None
+    Every merge writes the next version, and readers of an earlier one keep it.  A merge
+    that fails leaves the table as it was.  Merges into one table run one after another.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, name: object, keys: Sequence[str], order: Sequence[str]):
+        self._spark, self._purpose, self._name = spark, purpose, name
+        self._keys, self._order = keys, order
+
+    def rows(self) -> DataFrame | None:
+        """The last version, or None before the first merge."""
+        folder = find(self._spark, self._purpose, self._name)
+        return folder and self._spark.read.parquet(folder)
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` and return the stored table."""
-        if self._rows is None:
+        current = self.rows()
+        if current is None:
             merged = latest_per_key(batch, self._keys, self._order)
         else:
-            merged = merge_latest(self._rows, batch, self._keys, self._order)
-        self._rows = stored(merged, self._purpose)
-        return self._rows
+            merged = merge_latest(current, batch, self._keys, self._order)
+        return add_version(self._spark, self._purpose, self._name, merged)

@@ -128,14 +128,14 @@ def credit_read_audit(spark: SparkSession, folder: str) -> DataFrame:
 ORDER = ["file_name", "line_no"]
 
 
-def current_accounts() -> CurrentTable:
-    """A stored table of the current record of each customer, the one with the greatest (file_name, line_no)."""
-    return CurrentTable(["custid"], ORDER, "current-accounts")
+def current_accounts(spark: SparkSession, name: object) -> CurrentTable:
+    """The stored table ``name`` of each customer's current record, the one with the greatest (file_name, line_no)."""
+    return CurrentTable(spark, "current-accounts", name, ["custid"], ORDER)
 
 
 def credit_account_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the kept records into a table of current accounts and return that table."""
-    current = current_accounts().merge(clean_accounts(spark, folder, line_no=True))
+    """Merge the kept records into the table of current accounts of these exports and return that table."""
+    current = current_accounts(spark, _exports(spark, folder)).merge(clean_accounts(spark, folder, line_no=True))
     return current.select("custid", "line_id", "file_name", *VALUES)
 
 

@@ -59,6 +59,15 @@ def shared_table(spark: SparkSession, purpose: str, key: object, build: Callable
     return spark.read.parquet(folder)
 
 
+def add_version(spark: SparkSession, purpose: str, key: object, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as the next version of the table for ``key``, which :func:`find` gives from then on."""
+    prefix, last = _prefix(spark, purpose, key), find(spark, purpose, key)
+    number = 1 + int(last.rsplit("/", 1)[1].split("-")[-2]) if last else 0
+    folder = f"{prefix}{number:012}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def shared_model(
     spark: SparkSession, purpose: str, key: object, kind: type[JavaMLWritable], fit: Callable[[], JavaMLWritable]
 ) -> JavaMLWritable:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from orchard.operators import clustering
@@ -47,15 +49,25 @@ def test_tokens_do_not_follow_the_language_of_the_machine(spark):
 
 def test_merging_the_same_batch_again_changes_nothing(spark, sf0001):
     records = credit.clean_accounts(spark, sf0001, line_no=True)
-    accounts = credit.current_accounts()
+    accounts = credit.current_accounts(spark, uuid.uuid4())
     first = {tuple(r) for r in accounts.merge(records).fillna(-9.0).collect()}
     assert {tuple(r) for r in accounts.merge(records).fillna(-9.0).collect()} == first
-    current = ratings.current_ratings()
+    current = ratings.current_ratings(spark, uuid.uuid4())
     rows = table(spark, sf0001, "ratings")
     first = {tuple(r) for r in current.merge(rows).collect()}
     assert {tuple(r) for r in current.merge(rows).collect()} == first
 
 
+def test_a_current_table_goes_on_from_its_last_version(spark):
+    name, columns = uuid.uuid4(), "user_id long, item_id long, rating double, rated_at long"
+    assert ratings.current_ratings(spark, name).rows() is None
+    batches = [[(1, 1, 5.0, 10), (1, 2, 3.0, 10)], [(1, 1, 2.0, 11), (2, 1, 4.0, 1)], [(1, 1, 9.0, 9)]]
+    for batch in batches:  # each merge opens the table anew, as a new session does
+        ratings.current_ratings(spark, name).merge(spark.createDataFrame(batch, columns))
+    found = {tuple(r) for r in ratings.current_ratings(spark, name).rows().collect()}
+    assert found == {(1, 1, 2.0, 11), (1, 2, 3.0, 10), (2, 1, 4.0, 1)}
+
+
 def test_later_unknown_values_keep_known_ones(spark, tmp_path):
     # Made-up export lines.
     rest = ",".join(["0"] * 18) + ",1"
