@@ -29,6 +29,7 @@ from orchard.operators.scaling import fit_standardizer
 from orchard.operators.split import assign_split
 from orchard.operators.stats import column_profile, correlation_matrix, outcome_rate
 from orchard.operators.trees import fit_forest, fit_tree, tree_rules
+from orchard.operators.history import extend_history
 from orchard.operators.upsert import CurrentTable, merge_latest
 from orchard.sources.lines import classify_lines, quarantine, read_audit
 from orchard.store import shared_model, shared_table, table_version
@@ -139,6 +140,22 @@ def credit_account_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current.select("custid", "line_id", "file_name", *VALUES)
 
 
+def credit_account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's values over the exports, where it appeared, and what changed.
+
+    The history is kept as a table; :func:`orchard.operators.history.extend_history` adds
+    the records of a later export to it.
+    """
+
+    def build() -> DataFrame:
+        return extend_history(None, clean_accounts(spark, folder, line_no=True), "custid", ORDER, VALUES)
+
+    history = shared_table(spark, "account-history", _exports(spark, folder), build)
+    first_line, first_file = F.col("first.line_id").alias("first_line_id"), F.col("first.file_name").alias("first_file")
+    places = [first_line, first_file, F.col("last.file_name").alias("last_file")]
+    return history.select("custid", "version", *places, "records", "is_current", "changed", *VALUES)
+
+
 def credit_customer_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Last known sex, education, marriage and age of each customer, with ``?`` read as missing.
 
@@ -439,6 +456,20 @@ CURRENT_ACCOUNTS_SQL = CLEAN_RECORDS_CTE + (
     "QUALIFY row_number() OVER (PARTITION BY custid ORDER BY file_name DESC, line_no DESC) = 1"
 )
 
+ACCOUNT_HISTORY_SQL = CLEAN_RECORDS_CTE + (
+    ", steps AS (SELECT *, lag(line_id) OVER w IS NULL AS begins, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in VALUES)
+    + "], lambda x: x IS NOT NULL) AS differing FROM clean WHERE custid IS NOT NULL "
+    "WINDOW w AS (PARTITION BY custid ORDER BY file_name, line_no)), "
+    "numbered AS (SELECT *, CAST(sum(CASE WHEN begins OR len(differing) > 0 THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY custid ORDER BY file_name, line_no ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version FROM steps) "
+    "SELECT custid, version, arg_min(line_id, (file_name, line_no)) AS first_line_id, min(file_name) AS first_file, "
+    "max(file_name) AS last_file, count(*) AS records, version = max(version) OVER (PARTITION BY custid) AS is_current, "
+    "CASE WHEN version = 1 THEN [] ELSE arg_min(differing, (file_name, line_no)) END AS changed, "
+    + ", ".join(f"any_value({c}) AS {c}" for c in VALUES)
+    + " FROM numbered GROUP BY custid, version"
+)
+
 _RATE = "count(*) AS total, sum(defaulted) AS defaults, round(100.0 * sum(defaulted) / count(*)) AS per_default"
 
 DEFAULT_RATE_BY_SEX_SQL = CLEAN_RECORDS_CTE + (
