@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +25,12 @@ from orchard.functions.vectors import assemble
 from orchard.operators.bayes import fit_naive_bayes
 from orchard.operators.clustering import fit_kmeans
 from orchard.operators.evaluate import accuracy, confusion_matrix
+from orchard.operators.history import extend_history
+from orchard.operators.ranking import number_rows
 from orchard.operators.scaling import fit_standardizer
 from orchard.operators.split import assign_split
 from orchard.operators.stats import column_profile, correlation_matrix, outcome_rate
 from orchard.operators.trees import fit_forest, fit_tree, tree_rules
-from orchard.operators.history import extend_history
 from orchard.operators.upsert import CurrentTable, merge_latest
 from orchard.sources.lines import classify_lines, quarantine, read_audit
 from orchard.store import shared_model, shared_table, table_version
@@ -289,28 +290,13 @@ def credit_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def equal_bands(df: DataFrame, score: str, key: str, bands: int = 10) -> DataFrame:
     """``df`` with ``band``: rows by falling ``score`` (0 to 1), then rising ``key``, cut into runs of equal size.
 
-    Sizes differ by one at most, larger runs first.  Rows are numbered within
-    narrow ranges of the score, on top of the counts of the ranges before.
+    Sizes differ by one at most, larger runs first.
     """
-    ranged = df.withColumn("_range", F.floor((1 - F.col(score)) * 4096))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # 4,097 rows at most
-    sizes = ranged.groupBy("_range").count()
-    before = sizes.select(
-        "_range",
-        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("count").over(Window.partitionBy()).alias("_total"),
-    )
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(F.desc(score), key)) - 1
-    small, larger = F.floor(F.col("_total") / bands), F.col("_total") % bands
-    n = F.col("_place") + F.col("_before")
-    in_larger = F.floor(n / (small + 1))
-    band = F.when(in_larger < larger, in_larger).otherwise(larger + F.floor(F.try_divide(n - larger * (small + 1), small)))
-    return (
-        ranged.withColumn("_place", place)
-        .join(before, "_range")
-        .withColumn("band", (band + 1).cast("int"))
-        .drop("_range", "_before", "_total", "_place")
-    )
+    placed, total = number_rows(df, [F.desc(score), F.asc(key)], "_place")
+    small, larger = divmod(total, bands)
+    n, in_larger = F.col("_place"), larger * (small + 1)
+    band = F.when(n < in_larger, F.floor(n / (small + 1))).otherwise(larger + F.floor((n - in_larger) / max(small, 1)))
+    return placed.withColumn("band", (band + 1).cast("int")).drop("_place")
 
 
 def credit_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
