@@ -24,6 +24,7 @@ from orchard.functions.columns import normalize_codes, recode, round_half_even,
 from orchard.functions.vectors import assemble
 from orchard.operators.bayes import fit_naive_bayes
 from orchard.operators.clustering import fit_kmeans
+from orchard.operators.drift import value_drift
 from orchard.operators.evaluate import accuracy, confusion_matrix
 from orchard.operators.history import extend_history
 from orchard.operators.ranking import number_rows
@@ -227,6 +228,11 @@ def credit_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return column_profile(clean_accounts(spark, folder), VALUES)
 
 
+def credit_export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each export's values have shifted from all other exports, column by column."""
+    return value_drift(clean_accounts(spark, folder), "file_name", VALUES)
+
+
 def _with_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return assign_split(df, ["custid"], test_share=0.3, seed=seed)
 
@@ -482,6 +488,37 @@ COLUMN_PROFILE_SQL = CLEAN_RECORDS_CTE + "\nUNION ALL\n".join(
     for c in VALUES
 )
 
+EXPORT_DRIFT_SQL = CLEAN_RECORDS_CTE + (
+    ", cells AS ("
+    + " UNION ALL ".join(f"SELECT file_name, '{c}' AS \"column\", {c} AS x FROM clean" for c in VALUES)
+    + """),
+sizes AS (
+  SELECT file_name, "column", count(x) FILTER (WHERE NOT isnan(x)) AS n, count(*) AS records FROM cells GROUP BY ALL
+),
+known AS (SELECT * FROM cells WHERE x IS NOT NULL AND NOT isnan(x)),
+points AS (SELECT DISTINCT "column", x FROM known),
+own AS (SELECT file_name, "column", x, count(*) AS k FROM known GROUP BY ALL),
+steps AS (
+  SELECT s.file_name, p."column", p.x, s.n, coalesce(o.k, 0) AS k
+  FROM points p JOIN sizes s ON s."column" = p."column"
+  LEFT JOIN own o ON o.file_name = s.file_name AND o."column" = p."column" AND o.x = p.x
+),
+shares AS (
+  SELECT file_name, "column", x, n,
+         sum(k) OVER (PARTITION BY file_name, "column" ORDER BY x) AS below,
+         sum(k) OVER (PARTITION BY "column" ORDER BY x) AS below_all,
+         sum(k) OVER (PARTITION BY "column") AS total
+  FROM steps
+),
+drifts AS (
+  SELECT file_name, "column", max(abs(below / n - (below_all - below) / (total - n))) AS drift
+  FROM shares WHERE n > 0 AND total > n GROUP BY ALL
+)
+SELECT file_name, "column", n, records - n AS missing, drift
+FROM sizes LEFT JOIN drifts USING (file_name, "column")
+"""
+)
+
 SPLIT_SQL = CLEAN_RECORDS_CTE + (
     "SELECT line_id, custid, CASE WHEN ('0x' || substr(md5('42:' || custid::VARCHAR), 1, 8))::BIGINT "
     "/ 4294967296.0 < 0.7 THEN 'train' ELSE 'test' END AS split FROM clean"

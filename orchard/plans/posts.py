@@ -1,4 +1,4 @@
-"""Film posts: a sentiment classifier and two streaming counts.
+"""Film posts: a sentiment classifier, two streaming counts and the terms on the rise.
 
 Posts arrive out of posting order and some are re-delivered.  The streaming
 jobs read the posts table as a file stream; the classifier learns from the
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orchard.functions.columns import flag
 from orchard.operators.bayes import fit_text_classifier
 from orchard.operators.split import assign_split
+from orchard.operators.text import tokenize
+from orchard.operators.trends import rising_terms, week_start
 from orchard.streaming.posts import arrival_batch_counts, hourly_unique_posts, replay, run_first_arrivals
 from orchard.tables import table
 from orchard.workspace import fresh_folder, stored
@@ -67,3 +69,21 @@ def post_arrival_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 def post_hourly_unique_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the posts in arrival order; distinct posts per posting hour with a one-hour watermark."""
     return replay(table(spark, folder, "posts"), hourly_unique_posts, fresh_folder(spark, "post-hours"))
+
+
+def post_trending_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the posts; per week of posting, the ten terms whose share of posts rose most against the week before.
+
+    The stream keeps the tokens of each post on its first arrival, so a post counts in
+    its own week however late it arrives, and re-deliveries change nothing.
+    """
+
+    def split(posts: DataFrame) -> DataFrame:
+        return tokenize(posts).select("post_id", week_start("posted_at").alias("week_start"), "tokens")
+
+    def run(posts: DataFrame, sink: str, checkpoint: str) -> None:
+        run_first_arrivals(posts, split, sink, checkpoint)
+
+    posts = replay(table(spark, folder, "posts"), lambda posts: posts, fresh_folder(spark, "post-terms"), run=run)
+    # The marker that ends the input has no post_id and is never in the sink.
+    return rising_terms(posts)
