@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +54,20 @@ def fit_forest(
     ).fit(train)
 
 
+def fit_regression_forest(
+    train: DataFrame,
+    features: str = "features",
+    label: str = "label",
+    num_trees: int = 30,
+    max_depth: int = 8,
+    seed: int = 7,
+) -> RandomForestRegressionModel:
+    """A forest of regression trees, each of depth at most ``max_depth``."""
+    return RandomForestRegressor(
+        featuresCol=features, labelCol=label, numTrees=num_trees, maxDepth=max_depth, seed=seed
+    ).fit(train)
+
+
 def tree_summary(spark: SparkSession, model: DecisionTreeClassificationModel) -> DataFrame:
     """Node count, depth, class count and feature count, as one row."""
     return spark.createDataFrame(

@@ -4,21 +4,42 @@
 horsepower, rpm and city mpg become numbers (``?`` and other text give NULL),
 each feature is standardized with its mean and sample deviation, and k-means
 groups the cars into four clusters whose centres are reported in original units.
+Unknown prices are estimated from all other columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.functions.columns import flag, parse_number
+from orchard.functions.columns import flag, parse_number, recode
+from orchard.functions.vectors import assemble
 from orchard.operators.clustering import fit_kmeans
 from orchard.operators.scaling import fit_standardizer
+from orchard.operators.split import assign_split
 from orchard.operators.stats import column_profile
+from orchard.operators.trees import fit_regression_forest
 from orchard.tables import table
+from orchard.workspace import stored
 
 FEATURES = ["doors", "body", "hp", "rpm", "mpg"]
 KMEANS_SEED = 1
+SPLIT_SEED = 42
+FOREST_SEED = 7
+
+# What a price is estimated from: numbers as text, and the words that other columns may hold.
+PRICE_NUMBERS = ["hp", "rpm", "mpg_city", "mpg_hwy"]
+PRICE_WORDS = {
+    "fuel_type": ["gas", "diesel"],
+    "aspiration": ["std", "turbo"],
+    "doors": ["two", "four"],
+    "body": ["sedan", "hatchback", "wagon", "hardtop", "convertible"],
+    "drive": ["fwd", "rwd", "4wd"],
+}
+CYLINDERS = {
+    "two": 2.0, "three": 3.0, "four": 4.0, "five": 5.0, "six": 6.0, "seven": 7.0,
+    "eight": 8.0, "nine": 9.0, "ten": 10.0, "eleven": 11.0, "twelve": 12.0,
+}
 
 
 def car_encoded_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,6 +102,48 @@ def car_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     return car_encoded_features(spark, folder).orderBy("car_id").limit(rows)
 
 
+def _price_features() -> list[Column]:
+    """Features of a car beside its price; what is unknown or odd has a value of its own."""
+    word = {c: F.lower(F.trim(c)) for c in [*PRICE_WORDS, "cylinders"]}
+    return [
+        *[F.coalesce(parse_number(c), F.lit(-1.0)).alias(f"f_{c}") for c in PRICE_NUMBERS],
+        *[F.coalesce(flag(word[c], v), F.lit(0.0)).alias(f"f_{c}_{v}") for c, words in PRICE_WORDS.items() for v in words],
+        recode(word["cylinders"], CYLINDERS, -1.0).alias("f_cylinders"),
+    ]
+
+
+def car_price_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car's known price, and the price that a model estimates which never saw it.
+
+    Cars are halved by a hash of car_id, and each half is estimated by a forest that
+    learned the logarithm of the other half's prices.  If the other half has no known price, the
+    estimate is that of the first other car by car_id that has one.  A price is known if it is a finite
+    number above 0.
+    """
+    price = parse_number("price")
+    price = F.when((price > 0) & (price < float("inf")), price)
+    features = _price_features()
+    cars = table(spark, folder, "car_specs").select("car_id", price.alias("price"), *features)
+    cars = assign_split(cars, ["car_id"], test_share=0.5, seed=SPLIT_SEED)
+    names = [c for c in cars.columns if c.startswith("f_")]
+    vector = assemble(names).alias("features")
+    cars = stored(cars.select("car_id", "price", "split", F.log("price").alias("label"), vector), "car-prices")
+    known = cars.where("price IS NOT NULL")
+    halves = []
+    for fitted, other in (("train", "test"), ("test", "train")):
+        train, rest = known.where(F.col("split") == fitted), cars.where(F.col("split") == other)
+        if train.isEmpty():
+            # No car needs more than the first two: one of them is another car.
+            estimate = F.lit(None).cast("double")
+            for row in reversed(known.groupBy("car_id").agg(F.min("price").alias("price")).orderBy("car_id").head(2)):
+                estimate = F.when(~F.col("car_id").eqNullSafe(row["car_id"]), row["price"]).otherwise(estimate)
+        else:
+            rest = fit_regression_forest(train, num_trees=30, max_depth=8, seed=FOREST_SEED).transform(rest)
+            estimate = F.exp("prediction")
+        halves.append(rest.select("car_id", "price", estimate.alias("estimate")))
+    return halves[0].union(halves[1])
+
+
 # Reference SQL (DuckDB, over the raw ``car_specs`` table) for the tests.
 _NUMBER_RE = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 

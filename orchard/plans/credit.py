@@ -9,6 +9,8 @@ parses as its type; SEX may be ``M``, ``F`` or a numeric code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     NaiveBayesModel,
@@ -27,6 +29,7 @@ from orchard.operators.clustering import fit_kmeans
 from orchard.operators.drift import value_drift
 from orchard.operators.evaluate import accuracy, confusion_matrix
 from orchard.operators.history import extend_history
+from orchard.operators.importance import permutation_importance
 from orchard.operators.ranking import number_rows
 from orchard.operators.scaling import fit_standardizer
 from orchard.operators.split import assign_split
@@ -326,6 +329,32 @@ def credit_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return equal_bands(scores, "probability", "custid").select("custid", "defaulted", "probability", "band")
 
 
+def fit_default_score(train: DataFrame, features: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds ``score``, the probability of default in steps of 0.0001, by a forest.
+
+    Without customers of both kinds to learn from, all scores are equal.
+    """
+    rows = train.select(F.col("label").cast("double"), assemble(features).alias("features"))
+    if rows.select("label").distinct().count() < 2:
+        return lambda df: df.withColumn("score", F.lit(0.5))
+    forest = fit_forest(rows, num_trees=30, max_depth=7, seed=MODEL_SEED)
+    return lambda df: forest.transform(df).withColumn("score", F.round(vector_to_array("probability")[1], 4))
+
+
+def default_model_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with all features and a known outcome (``label``), and their side of the split."""
+    accounts = credit_account_upsert(spark, folder).dropna(subset=["custid", *FEATURES])
+    accounts = accounts.where("defaulted IN (0.0, 1.0)").withColumn("label", F.col("defaulted"))
+    return _with_split(accounts).select("custid", "split", "label", *FEATURES)
+
+
+def credit_default_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the credit attributes by how much a forest relies on each to tell who defaults."""
+    rows = stored(default_model_customers(spark, folder), "default-drivers")
+    score = fit_default_score(rows.where("split = 'train'"), FEATURES)
+    return permutation_importance(rows.where("split = 'test'"), FEATURES, score, "custid")
+
+
 def credit_tree_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Split rules of the credit tree, with the training rows reaching each leaf."""
     rows = _model_rows(spark, folder)
