@@ -21,42 +21,56 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     ``turns`` has conv_id, turn, role and text.  Of equal conversations the one
     with the least conv_id stays, and n_copies counts them.  Rows without conv_id
     or turn are not part of a conversation; repeated rows count once; several
-    texts at one turn belong together.
+    texts at one turn belong together.  A null role or text equals an empty one.
     """
-    content = F.xxhash64("turn", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+    # Two hashes of 64 bits, so that different conversations do not meet by chance.
+    turn = "turn", F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     own = (
         turns.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-        .select("conv_id", "turn", content.alias("content"), F.floor(F.col("turn") / PART_TURNS).alias("part"))
+        .select(
+            "conv_id",
+            "turn",
+            F.xxhash64(*turn).alias("one"),
+            F.xxhash64(F.lit("two"), *turn).alias("two"),
+            F.floor(F.col("turn") / PART_TURNS).alias("part"),
+        )
         .distinct()
     )
     # The hash of a prefix is the exclusive-or of its turns' hashes, which hold
     # the turn number.  Long conversations are added up part by part.
-    parts = own.groupBy("conv_id", "part").agg(F.bit_xor("content").alias("x"), F.count("*").alias("n"))
+    parts = own.groupBy("conv_id", "part").agg(
+        F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), F.count("*").alias("n")
+    )
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("conv_id")
     before = parts.select(
         "conv_id",
         "part",
-        F.coalesce(F.bit_xor("x").over(earlier), F.lit(0)).alias("x0"),
+        F.coalesce(F.bit_xor("one").over(earlier), F.lit(0)).alias("one0"),
+        F.coalesce(F.bit_xor("two").over(earlier), F.lit(0)).alias("two0"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n0"),
         F.sum("n").over(whole).alias("total"),
     )
     so_far = Window.partitionBy("conv_id", "part").orderBy("turn")
     prefixes = (
         own.select(
-            "conv_id", "part", F.bit_xor("content").over(so_far).alias("x"), F.count("*").over(so_far).alias("n")
+            "conv_id",
+            "part",
+            F.bit_xor("one").over(so_far).alias("one"),
+            F.bit_xor("two").over(so_far).alias("two"),
+            F.count("*").over(so_far).alias("n"),
         )
         .join(before, ["conv_id", "part"])
         .where("n0 + n < total")
-        .select((F.col("n0") + F.col("n")).alias("n_turns"), F.col("x").bitwiseXOR(F.col("x0")).alias("hash"))
+        .selectExpr("n0 + n AS n_turns", "one ^ one0 AS one", "two ^ two0 AS two")
         .distinct()
     )
     return (
         parts.groupBy("conv_id")
-        .agg(F.sum("n").alias("n_turns"), F.bit_xor("x").alias("hash"))
-        .groupBy("n_turns", "hash")
+        .agg(F.sum("n").alias("n_turns"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"))
+        .groupBy("n_turns", "one", "two")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(prefixes, ["n_turns", "hash"], "left_anti")
+        .join(prefixes, ["n_turns", "one", "two"], "left_anti")
         .select("conv_id", "n_turns", "n_copies")
     )
 

@@ -10,6 +10,10 @@ words from being unique.  Windows open wherever enough of the template's words
 follow, an eighth of the template apart.  They are that much longer than the
 template or than twice its length: a copy with insertions of up to its own length
 lies whole in one of them, wherever it stands.
+
+A longer insertion tears a copy apart.  Its parts still have runs of words in common
+with the template, so a text is also searched with everything left out that is far
+from such runs: there, the parts stand side by side again.
 """
 
 from __future__ import annotations
@@ -24,12 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.llm.batches import pieces, utf8
-from orchard.llm.hashing import fold_words, word_spans, words
+from orchard.llm.hashing import fold_words, mix, word_spans, words
 from orchard.llm.license_texts import LICENSE_TEXTS
 from orchard.tables import table
 
 MIN_COVERAGE = 0.9
 
+RUN_WORDS = 8  # words in a row that show where a part of a copy lies
+_BESIDE = 4  # words on either side of such runs that are kept, as some may be edited
+_TORN_WORDS = 5 * RUN_WORDS  # shorter templates have too few runs to be told from chance
+
 
 def increasing(values: Sequence[int]) -> list[int]:
     """Indexes of a longest increasing subsequence."""
@@ -77,6 +85,14 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
     return sorted(pairs)
 
 
+def run_hashes(numbers: np.ndarray) -> np.ndarray:
+    """A hash of the ``RUN_WORDS`` word numbers from each place on."""
+    total = np.zeros(max(len(numbers) - RUN_WORDS + 1, 0), np.uint64)
+    for k in range(RUN_WORDS):
+        total = mix(total + numbers[k : k + len(total)].astype(np.uint64) + np.uint64(1))
+    return total
+
+
 class Templates:
     """License texts as sequences of word numbers."""
 
@@ -96,6 +112,11 @@ class Templates:
             places = (bounds - bounds[0]).tolist()
             self.phrases.append(list(zip(places[1:-1:2], places[2::2])))
             np.add.at(self.times[:, k], self.templates[k], 1)
+        self.runs = [
+            np.unique(run_hashes(np.array(t))) if len(t) >= _TORN_WORDS else np.zeros(0, np.uint64)
+            for t in self.templates
+        ]
+        self.all_runs = np.unique(np.concatenate(self.runs)) if self.runs else np.zeros(0, np.uint64)
         self.needed = threshold * np.array([len(t) for t in self.templates])
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
@@ -131,6 +152,23 @@ class Templates:
                     if b - a <= 2 * size:
                         yield len(pairs), start + a, start + b, k
 
+    def torn_copies(
+        self, text: np.ndarray, candidates: Sequence[int]
+    ) -> Iterator[tuple[tuple[int, int, int, int], np.ndarray]]:
+        """Copies with insertions of any length, as in :meth:`copies`, with the places of their aligned words."""
+        runs = run_hashes(text)
+        some = np.flatnonzero(np.isin(runs, self.all_runs))
+        for k in candidates if len(some) else ():
+            starts = some[np.isin(runs[some], self.runs[k])]
+            depth = np.bincount(np.maximum(starts - _BESIDE, 0), minlength=len(text) + 1)
+            depth -= np.bincount(np.minimum(starts + RUN_WORDS + _BESIDE, len(text)), minlength=len(text) + 1)
+            near = np.flatnonzero(np.cumsum(depth)[:-1] > 0)
+            if len(near) < self.needed[k] or near[-1] - near[0] == len(near) - 1:
+                continue  # too little of the template, or all in one piece
+            for aligned, a, b, _ in self.copies(text[near], k):
+                own = near[a + np.array([i for i, _ in align(text[near[a:b]].tolist(), self.templates[k])])]
+                yield (aligned, int(near[a]), int(near[b - 1]) + 1, k), own
+
     def has_phrases(self, text: list[int], pairs: list[tuple[int, int]], k: int) -> bool:
         """Whether an aligned text has the phrases of template k word for word."""
         template = self.templates[k]
@@ -146,6 +184,14 @@ class Templates:
         for copy in sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[1], x[3])):
             if all(copy[2] <= a or b <= copy[1] for _, a, b, _ in chosen):
                 chosen.append(copy)
+        taken = np.zeros(len(text), bool)
+        for _, a, b, _ in chosen:
+            taken[a:b] = True
+        torn = sorted(self.torn_copies(text, candidates), key=lambda x: (-x[0][0], x[0][2] - x[0][1], x[0][1], x[0][3]))
+        for copy, places in torn:
+            if not taken[places].any():
+                taken[places] = True
+                chosen.append(copy)
         return sorted(chosen, key=lambda x: x[1])
 
 
@@ -158,8 +204,11 @@ def find_licenses(
     license, template (number of the text), coverage, and start and end in code
     points.  Case and punctuation do not matter.  Phrases that a text has in braces
     must be there word for word.  Where copies of several templates
-    overlap, the one with the most words in common counts.  Null and empty texts
-    match nothing.
+    overlap, the one with the most words in common counts.  Text of any length may be inserted
+    into a copy of a template of 40 words or more, as long as the parts between insertions have
+    about 16 words or more; a shorter notice may grow to twice its length.  A copy with
+    another one inside an insertion counts beside it.  Null and empty texts match nothing; repeated
+    rows repeat their copies.
     """
     templates = docs.sparkSession.sparkContext.broadcast(Templates(texts, threshold))
 

@@ -128,6 +128,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = MIN_SIMILARITY) -
     return classes.union(alone).withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
+def keep_one_of_each_class(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates, that with the least doc_id; all columns stay.
+
+    Rows that repeat in all columns come back once.  A doc_id with several texts goes
+    only if none of them is the one to keep.
+    """
+    classes = near_duplicate_classes(docs, threshold)
+    repeated = classes.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept").select("doc_id")
+    # A null doc_id matches no class and stays.
+    kept = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    several = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if several.isEmpty() else kept.distinct()
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicate_classes(table(spark, folder, "documents"))

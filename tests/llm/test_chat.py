@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from orchard.llm import chat
-from orchard.llm.chat import render_conversations
+from orchard.llm.chat import maximal_conversations, render_conversations
 
 SCHEMA = "conv_id long, turn int, role string, text string, n_turns string"
 
@@ -49,3 +52,15 @@ def test_a_text_cannot_pass_for_a_turn(spark):
 
 def test_no_turns(spark):
     assert rendered(spark, []) == {}
+
+
+def test_maximal_conversations_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 2)
+    pick = random.Random(4)
+    # Made-up turns of few different texts, so that many conversations begin alike.
+    talks = {c: tuple(pick.choice("ab") for _ in range(pick.randint(1, 6))) for c in range(120)}
+    frame = spark.createDataFrame([(c, i, "user", t, "x") for c, talk in talks.items() for i, t in enumerate(talk)], SCHEMA)
+    longer = lambda talk: any(len(other) > len(talk) and other[: len(talk)] == talk for other in talks.values())
+    copies = Counter(talks.values())
+    want = {(min(c for c in talks if talks[c] == t), len(t), n) for t, n in copies.items() if not longer(t)}
+    assert {tuple(r) for r in maximal_conversations(frame.repartition(3)).collect()} == want

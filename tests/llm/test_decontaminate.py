@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from orchard.llm import decontaminate
 from orchard.llm.decontaminate import drop_contaminated, find_benchmark_items
 from tests.llm.texts import documents, prose
@@ -57,3 +59,23 @@ def test_repeated_rows_repeat_their_matches(spark):
     benchmark = spark.createDataFrame([(1, prose(3, 30))], "item_id long, text string")
     docs = documents(spark, [prose(3, 30)])
     assert find_benchmark_items(docs.union(docs), benchmark).count() == 2
+
+
+def test_items_equal_a_comparison_of_all_pairs(spark):
+    pick = random.Random(2)
+    items = [prose(300 + i, pick.randint(5, 60)) for i in range(40)]
+    texts = []
+    for i in range(150):  # some items whole, some with words replaced at one end
+        words = pick.choice(items).split()
+        cut = pick.randint(0, len(words) // 3)
+        texts.append(" ".join([prose(i, pick.randint(0, 300)), *words[cut:], prose(i + 500, 40)]).strip())
+
+    def shingles(text: str) -> set[tuple[str, ...]]:
+        words = text.split()
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    own, wanted = [shingles(t) for t in texts], [shingles(t) for t in items]
+    share = {(d, i): len(own[d] & x) / len(x) for d in range(len(texts)) for i, x in enumerate(wanted)}
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["containment"] for r in find_benchmark_items(documents(spark, texts), benchmark).collect()}
+    assert found == {pair: x for pair, x in share.items() if x >= 0.8}

@@ -62,3 +62,18 @@ def test_weights_must_be_above_zero(spark):
     for weight in (0, -1, float("inf"), float("nan")):
         with pytest.raises(ValueError, match="above 0"):
             mixed(spark, weights={"a": 1, "b": weight})
+
+
+def test_order_equals_a_simulation_slot_by_slot(spark):
+    weights = {"a": 5.5, "b": 3, "c": 1, "d": 0.2}
+    sizes = {"a": 500, "b": 260, "c": 90, "d": 12}
+    found = {(r["source"], r["block"]): r["slot"] for r in mixed(spark, sizes, weights=weights, block_docs=2)}
+    unit = {s: round(w * mixing._UNIT / sum(weights.values())) for s, w in weights.items()}
+    total, taken, want = sum(unit.values()), dict.fromkeys(weights, 0), {}
+    for slot in range(max(found.values()) + 1):
+        released = [s for s in weights if taken[s] * total < unit[s] * (slot + 1)]
+        first = min(released, key=lambda s: (-(-(taken[s] + 1) * total // unit[s]), s))
+        if taken[first] * 2 < sizes[first]:
+            want[first, taken[first]] = slot
+        taken[first] += 1
+    assert found == want

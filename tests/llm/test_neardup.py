@@ -9,7 +9,7 @@ import numpy as np
 
 from orchard.llm import neardup
 from orchard.llm.bag_minhash import count_elements, signatures
-from orchard.llm.neardup import near_duplicate_classes
+from orchard.llm.neardup import keep_one_of_each_class, near_duplicate_classes
 from tests.llm.texts import documents, prose
 
 
@@ -49,6 +49,13 @@ def test_repeated_rows_are_one_document(spark):
     assert sorted((r["doc_id"], r["class_id"], r["kept"]) for r in found) == [(k, k, True) for k in range(3)]
 
 
+def test_one_row_of_each_class_is_kept(spark):
+    docs = documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50), None])
+    kept = keep_one_of_each_class(docs.union(docs))
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3]
+    assert keep_one_of_each_class(docs.limit(0)).count() == 0
+
+
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
