@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orchard.llm.decontaminate import drop_contaminated
 from orchard.llm.languages import keep_identified, train_language_model
 from orchard.llm.mixing import mix_sources
-from orchard.llm.neardup import near_duplicate_classes
+from orchard.llm.neardup import keep_one_of_each_class
 from orchard.llm.token_ids import default_tokenizer, read_token_files, write_token_files
 from orchard.tables import table
 from orchard.workspace import fresh_folder, stored
@@ -27,8 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near duplicates, that with the least doc_id."""
-    repeated = near_duplicate_classes(docs).where("NOT kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return keep_one_of_each_class(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
