@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orchard.workspace import stored
 
+_PART_ROWS = 100_000  # values that a task sorts at once
 
 def _greatest_differences(counts: DataFrame) -> DataFrame:
     """(group, column, drift) from ``counts`` (group, column, value, k: rows of the group with the value).
@@ -16,9 +17,11 @@ def _greatest_differences(counts: DataFrame) -> DataFrame:
     Both shares only change at values, and between two values of a group only that of
     the others grows.  So the greatest difference lies at a value of the group
     or just before one.  Values are dealt by ranges and added up within each;
-    sums of whole ranges then say how many values lie before it.
+    sums of whole ranges then say how many values lie before it.  The number of
+    ranges grows with that of the values, so that a task's memory does not.
     """
-    dealt = counts.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id())
+    n_parts = counts.count() // _PART_ROWS + 8
+    dealt = counts.repartitionByRange(n_parts, "column", "value").withColumn("part", F.spark_partition_id())
     dealt = stored(dealt, "value-counts")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -31,21 +34,23 @@ def _greatest_differences(counts: DataFrame) -> DataFrame:
             F.sum("k").over(Window.partitionBy(*keys)).alias(f"{name}_total"),
         )
 
+    own, every = before(["column", "group"], "own"), before(["column"], "all")
+    same_part = (F.col("own_part") == F.col("all_part")) & (F.col("own_column") == F.col("all_column"))
+    carried = ["own_before", "own_total", "all_before", "all_total"]
+    starts = own.join(every, same_part).select(
+        F.col("own_part").alias("part"), F.col("own_column").alias("column"), F.col("own_group").alias("group"), *carried
+    )
+    # The sums travel as one more row of each group and range: a join would move and sort all values again.
+    rows = dealt.unionByName(starts, allowMissingColumns=True).repartition(2 * n_parts, "part", "column")
     here = Window.partitionBy("part", "column")
-    up_to = dealt.select(
-        "*",
+    of_group = Window.partitionBy("part", "column", "group")
+    joined = rows.select(
+        "part", "column", "group", "value", "k",
+        *[F.max(c).over(of_group).alias(c) for c in carried],
+        F.sum("k").over(of_group.orderBy("value")).alias("own_k"),
         F.sum("k").over(here.orderBy("value")).alias("all_k"),
         F.sum("k").over(Window.partitionBy("part", "column", "value")).alias("same_k"),
-        F.sum("k").over(Window.partitionBy("part", "column", "group").orderBy("value")).alias("own_k"),
-    )
-    joined = up_to.join(
-        before(["column"], "all"), (F.col("part") == F.col("all_part")) & (F.col("column") == F.col("all_column"))
-    ).join(
-        before(["column", "group"], "own"),
-        (F.col("part") == F.col("own_part"))
-        & (F.col("column") == F.col("own_column"))
-        & F.col("group").eqNullSafe(F.col("own_group")),
-    )
+    ).where("value IS NOT NULL")
     own, every = F.col("own_before") + F.col("own_k"), F.col("all_before") + F.col("all_k")
     others = F.col("all_total") - F.col("own_total")
 
@@ -67,8 +72,9 @@ def value_drift(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """
     values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
     value = F.when(~F.isnan("cell.value"), F.col("cell.value"))
+    dealt = df.select(group, *cols).repartition(df.count() * len(cols) // (10 * _PART_ROWS) + 8, group, *cols)
     counts = stored(
-        df.select(F.col(group).alias("group"), F.explode(values).alias("cell"))
+        dealt.select(F.col(group).alias("group"), F.explode(values).alias("cell"))
         .groupBy("group", F.col("cell.column").alias("column"), value.alias("value"))
         .agg(F.count("*").alias("k")),
         "group-values",

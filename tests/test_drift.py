@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from orchard.operators import drift
 from orchard.operators.drift import value_drift
+from orchard.workspace import stored
 
 
 def by_definition(own: list[float], others: list[float]) -> float | None:
@@ -30,5 +32,23 @@ def test_drift_equals_the_definition(spark):
         assert found[name, "y"][2] is None  # only one group has values
 
 
+def test_more_values_make_more_ranges_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(drift, "_PART_ROWS", 50)
+    written = {}
+
+    def keep(df, purpose):
+        written[purpose] = stored(df, purpose)
+        return written[purpose]
+
+    monkeypatch.setattr(drift, "stored", keep)
+    df = spark.range(4000).selectExpr("if(id < 1000, 'a', 'b') AS name", "double(id) AS x")
+    assert [(r["name"], r.n, r.drift) for r in value_drift(df, "name", ["x"]).orderBy("name").collect()] == [
+        ("a", 1000, 1.0),
+        ("b", 3000, 1.0),
+    ]
+    sizes = [r["count"] for r in written["value-counts"].groupBy("part").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 3 * 50
+
+
 def test_no_rows(spark):
     assert value_drift(spark.createDataFrame([], "name string, x double"), "name", ["x"]).count() == 0
